@@ -72,3 +72,15 @@ def sum_money(c: ColumnOrName) -> Column:
 
 def zero_if_null(c: ColumnOrName, dtype: str = "decimal(38,2)") -> Column:
     return F.coalesce(_col(c), F.lit(0).cast(dtype))
+
+
+def ratio_below(num: ColumnOrName, den: ColumnOrName, bound: int) -> Column:
+    """Whether num / den < bound, decided exactly (no division); NULL when den is 0 or NULL."""
+    n, d = _col(num), _col(den)
+    return F.when(d > 0, n < d * bound).when(d < 0, n > d * bound)
+
+
+def ratio_at_most(num: ColumnOrName, den: ColumnOrName, bound: int) -> Column:
+    """Whether num / den <= bound, decided exactly; NULL when den is 0 or NULL."""
+    n, d = _col(num), _col(den)
+    return F.when(d > 0, n <= d * bound).when(d < 0, n >= d * bound)
