@@ -2,7 +2,7 @@
 
 A window without a partition sorts every row in a single task, which is fine
 for a few million rows and hopeless for billions. `global_rank` first
-materializes its input to the shared checkpoint folder and counts it. Up to
+writes its input once to the shared work folder and counts it. Up to
 `single_task_rows` rows it uses the plain window. Beyond that it
 range-partitions the rows on the ordering (ties broken by a unique column, so
 a large group of equal values can still be split), ranks and sums inside each
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 
-from tillroll.session import work_dir
+from tillroll.session import materialize
 
 SINGLE_TASK_ROWS = 2_000_000
 
@@ -35,8 +35,7 @@ def global_rank(df: DataFrame, value: str, tie: str, rank_col: str,
     `tie` must be unique.
     """
     spark = df.sparkSession
-    work_dir(spark)
-    base = df.checkpoint(eager=True)
+    base = materialize(df, "rank-input")
     order = [F.col(value).desc_nulls_last(), F.col(tie).asc()]
     if base.count() <= single_task_rows:
         w = Window.orderBy(*order)
@@ -69,9 +68,8 @@ def _ranged_rank(base: DataFrame, value: str, tie: str, rank_col: str,
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The range split rests on a sample; materializing it keeps every later
     # step, and any recomputation after a lost executor, on the same split.
-    ranged = (base.repartitionByRange(n, *order)
-              .withColumn("_range", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(base.repartitionByRange(n, *order)
+                         .withColumn("_range", F.spark_partition_id()), "rank-ranges")
     w = Window.partitionBy("_range").orderBy(*order)
     local = (ranged.withColumn("_local_rank", F.rank().over(
                  Window.partitionBy("_range").orderBy(F.col(value).desc())))

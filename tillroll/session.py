@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by build_session; callers may override any of them.
 DEFAULT_CONF = {
@@ -64,3 +64,16 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the work folder for one run's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once and keeps the columnar layout, so later readers prune columns
+    and push filters into the scan. Lost executors recompute nothing before it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
