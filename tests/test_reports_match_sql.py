@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import compare, duckdb_for
-from tillroll.plans import customers, products, quality, revenue, validation
+from tillroll.plans import customers, products, quality, reps, revenue, validation
 from tillroll.tables import RetailTables
 
-MODULES = (revenue, customers, products, quality, validation)
+MODULES = (revenue, customers, products, quality, validation, reps)
 
 
 def _pairs():

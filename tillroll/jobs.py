@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import standardize
-from tillroll.plans import cleaners, customers, products, quality, revenue, validation
+from tillroll.operators import defects
+from tillroll.plans import (cleaners, customers, forecast, identity, products, quality, reps,
+                            revenue, validation)
+from tillroll.session import scratch_path
+from tillroll.sources import catalog, csv, layout
+from tillroll.streaming import quarantine
 from tillroll.tables import RetailTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -187,6 +192,69 @@ def row_count_check_against(spark: SparkSession, base_dir: str,
     return validation.row_count_check(RetailTables.load(spark, base_dir), expected)
 
 
+# Sales reps and identities
+rep_quota_attainment = _on_tables(reps.rep_quota_attainment)
+rep_hierarchy_rollup = _on_tables(reps.rep_hierarchy_rollup)
+customer_identity_merge = _on_tables(identity.customer_identity_merge)
+
+# Forecasting and alerting
+monthly_revenue_forecast = _on_tables(forecast.monthly_revenue_forecast)
+daily_revenue_anomalies = _on_tables(forecast.daily_revenue_anomalies)
+
+
+# Defect injection, with the parameters of the shipped test data sets
+def inject_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with 10% of emails and 5% of phones cleared (seed 7)."""
+    return defects.inject_nulls(RetailTables.load(spark, base_dir).customers, "customer_id",
+                                {"email": 0.10, "phone": 0.05}, seed=7)
+
+
+def inject_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products with 2% of rows loaded twice (seed 7)."""
+    return defects.inject_duplicates(RetailTables.load(spark, base_dir).products, "product_id",
+                                     0.02, seed=7)
+
+
+def inject_reregistrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with 1% registered again under a new id 30 days later (seed 7)."""
+    return defects.inject_reregistrations(RetailTables.load(spark, base_dir).customers,
+                                          "customer_id", "registration_date", 0.01, seed=7)
+
+
 def rows_of(df: DataFrame) -> int:
     """Row count of a DataFrame, computed by Spark."""
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+# Jobs that write: each puts its output in a new folder under the shared work folder.
+def clean_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean all seven tables in dependency order, write them, and report rows written per table."""
+    out = scratch_path(spark, "clean-all")
+    return cleaners.clean_all(RetailTables.load(spark, base_dir), out)
+
+
+def write_clean_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the seven tables as CSV folders and report rows written per table."""
+    out = scratch_path(spark, "csv-export")
+    return csv.write_clean_csv(spark, dict(RetailTables.load(spark, base_dir).items()), out)
+
+
+def write_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lay out order headers by order year and month, sorted by order_id; returns the rows read back."""
+    out = scratch_path(spark, "orders-by-month")
+    return layout.write_partitioned(RetailTables.load(spark, base_dir).order_headers, out)
+
+
+def load_and_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the target tables in a new database, load the given tables, and run post-load checks."""
+    location = scratch_path(spark, "warehouse")
+    database = "retail_" + location.rsplit("-", 1)[-1][:12]
+    return catalog.load_and_check(RetailTables.load(spark, base_dir), database, location)
+
+
+def quarantine_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the order headers: passing rows to a target, failing rows to quarantine; returns the failures."""
+    m = RetailTables.load(spark, base_dir)
+    target, held = scratch_path(spark, "orders-target"), scratch_path(spark, "orders-quarantine")
+    quarantine.ingest_orders(m.order_headers, m.customers, target, held).collect()
+    return quarantine.quarantined(spark, held)
