@@ -15,15 +15,16 @@ ColumnOrName = Column | str
 
 # Any Unicode white space, including the no-break space.
 _SPACE_RUN = r"(?U)\s+"
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+\z"
 # Zero-width split points: a letter that follows a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
 
 # local@domain.suffix: local of ASCII letters, digits and ._%+-; domain of
-# letters, digits and .-; a suffix of two or more letters.
-EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+# letters, digits and .-; a suffix of two or more letters. \z, unlike $, also
+# refuses a trailing line break.
+EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 # Phone numbers in the single accepted layout.
-PHONE_PATTERN = r"^\+1-[0-9]{3}-[0-9]{3}-[0-9]{4}$"
+PHONE_PATTERN = r"^\+1-[0-9]{3}-[0-9]{3}-[0-9]{4}\z"
 
 
 def _col(c: ColumnOrName) -> Column:
