@@ -159,7 +159,7 @@ def clean_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned returns against cleaned orders, lines and customers."""
-    clean = cleaners.clean_tables(RetailTables.load(spark, base_dir))
+    clean = cleaners.clean_tables(RetailTables.load(spark, base_dir), materialize=False)
     return clean.returns
 
 
@@ -171,7 +171,7 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def retention_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw against cleaned row counts per table, with a total."""
     raw = RetailTables.load(spark, base_dir)
-    return cleaners.retention_summary(raw, cleaners.clean_tables(raw))
+    return cleaners.retention_summary(raw, cleaners.clean_tables(raw, materialize=False))
 
 
 def standardize_text(spark: SparkSession, base_dir: str) -> DataFrame:

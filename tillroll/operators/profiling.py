@@ -51,22 +51,50 @@ def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, df in tables.items())
 
 
-def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Per column: Spark type, non-null and null counts, null percent, distinct non-null values."""
-    stats = {"non_null_count": lambda c: F.count(F.col(c)),
-             "row_count": lambda c: F.count(F.lit(1)),
-             "distinct_count": lambda c: F.count_distinct(F.col(c))}
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    type_col = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c]))])
-    out = _per_column(df, table, stats)
-    nulls = F.col("row_count") - F.col("non_null_count")
-    return out.select(
-        "table_name", "column_name", type_col[F.col("column_name")].alias("data_type"),
-        "non_null_count", nulls.alias("null_count"),
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of every table: Spark type, non-null and null counts, null percent, distinct values.
+
+    All tables are unpivoted to (table, column, value as text) rows and
+    grouped once with a single distinct count, so the plan stays small
+    however many and however wide the tables are, and the partial aggregate
+    drops repeated values map-side. Text renders the values of one type one
+    to one, so distinct counts are exact. One weightless row per column keeps
+    the columns of an empty table in the report.
+    """
+    stacked = []
+    catalog = []
+    for name, df in tables.items():
+        stacked.append(df.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"),
+                     F.col(c).cast("string").alias("value"), F.lit(1).alias("w"))
+            for c, f in zip(df.columns, df.schema.fields)])).alias("s")).select("s.*"))
+        catalog += [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                             F.lit(f.dataType.simpleString()).alias("data_type"),
+                             F.lit(None).cast("string").alias("value"), F.lit(0).alias("w"))
+                    for f in df.schema.fields]
+    spark = next(iter(tables.values())).sparkSession
+    rows = union_all(stacked).unionByName(
+        spark.range(1).select(F.explode(F.array(*catalog)).alias("s")).select("s.*"))
+    counts = (rows.groupBy("table_name", "column_name", "data_type")
+              .agg(F.sum("w").cast("bigint").alias("row_count"),
+                   F.sum(F.when(F.col("value").isNotNull(), F.col("w"))).cast("bigint")
+                   .alias("non_null_count"),
+                   F.count_distinct("value").alias("distinct_count")))
+    non_null = F.coalesce(F.col("non_null_count"), F.lit(0).cast("bigint"))
+    nulls = F.col("row_count") - non_null
+    return counts.select(
+        "table_name", "column_name", "data_type", non_null.alias("non_null_count"),
+        nulls.alias("null_count"),
         F.coalesce(pct_half_up(nulls, "row_count"), F.lit(0.0)).alias("null_pct"),
         "distinct_count")
 
 
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """`column_profiles` of a single table."""
+    return column_profiles({table: df})
+
+
 def null_counts(df: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: table_name, column_name, null_count, total (rows)."""
     stats = {"null_count": lambda c: F.count_if(F.col(c).isNull()),

@@ -69,7 +69,7 @@ def table_overview(m: RetailTables) -> DataFrame:
 
 def column_profile(m: RetailTables) -> DataFrame:
     """Per column of every table: type, non-null and null counts, null percent, distinct values."""
-    return P.union_all(P.column_profile(df, name) for name, df in m.items())
+    return P.column_profiles(dict(m.items()))
 
 
 def missing_values_report(m: RetailTables) -> DataFrame:
