@@ -55,6 +55,7 @@ daily_revenue_drop_flags = _on_tables(revenue.daily_revenue_drop_flags)
 revenue_time_rollup = _on_tables(revenue.revenue_time_rollup)
 store_revenue_rollup = _on_tables(revenue.store_revenue_rollup)
 late_arrivals = _on_tables(revenue.late_arrivals)
+marketplace_revenue = _on_tables(revenue.marketplace_revenue)
 
 # Customers
 total_customers = _on_tables(customers.total_customers)
@@ -70,6 +71,7 @@ clv_by_segment = _on_tables(customers.clv_by_segment)
 monthly_cohort_retention = _on_tables(customers.monthly_cohort_retention)
 new_vs_returning_revenue = _on_tables(customers.new_vs_returning_revenue)
 approx_distinct_buyers_by_month = _on_tables(customers.approx_distinct_buyers_by_month)
+customer_churn_flags = _on_tables(customers.customer_churn_flags)
 
 # Products
 best_sellers = _on_tables(products.best_sellers)
@@ -81,6 +83,7 @@ product_profitability = _on_tables(products.product_profitability)
 category_profitability = _on_tables(products.category_profitability)
 product_return_rate = _on_tables(products.product_return_rate)
 category_price_summary = _on_tables(products.category_price_summary)
+return_reasons_by_category = _on_tables(products.return_reasons_by_category)
 
 # Quality assessment of raw tables
 table_overview = _on_tables(quality.table_overview)
@@ -195,6 +198,7 @@ def row_count_check_against(spark: SparkSession, base_dir: str,
 # Sales reps and identities
 rep_quota_attainment = _on_tables(reps.rep_quota_attainment)
 rep_hierarchy_rollup = _on_tables(reps.rep_hierarchy_rollup)
+rep_team_rollup = _on_tables(reps.rep_team_rollup)
 customer_identity_merge = _on_tables(identity.customer_identity_merge)
 
 # Forecasting and alerting

@@ -386,3 +386,46 @@ SELECT strftime(order_date, '%Y-%m') AS revenue_month,
        count(DISTINCT customer_id) FILTER (WHERE kind = 'returning') AS returning_customers
 FROM k GROUP BY 1
 """
+
+
+def customer_churn_flags(m: RetailTables, as_of: dt.date = dt.date(2025, 7, 1),
+                         single_order_days: int = 180, gap_factor: int = 2) -> DataFrame:
+    """Per buying customer: orders, last order, days since it, typical gap and a lapsed flag.
+
+    Orders of any status count, once each; dates after `as_of` are ignored.
+    The typical gap is the mean number of days between a customer's first and
+    last order per later order. A repeat buyer has lapsed when the days since
+    the last order exceed `gap_factor` typical gaps; a one-order buyer when
+    they exceed `single_order_days`.
+    """
+    orders = (_known_orders(m).filter(F.col("order_date") <= F.lit(as_of))
+              .select("customer_id", "order_id", "order_date").distinct())
+    per = (orders.groupBy("customer_id")
+           .agg(F.count_distinct("order_id").alias("total_orders"),
+                F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")))
+    span = F.datediff("last_order", "first_order")
+    since = F.datediff(F.lit(as_of), F.col("last_order"))
+    repeat = F.col("total_orders") >= 2
+    gap = F.when(repeat, div_half_up(span, F.col("total_orders") - 1, num_scale=0)
+                 .cast(DoubleType()))
+    lapsed = F.when(repeat, since * (F.col("total_orders") - 1) > span * gap_factor) \
+        .otherwise(since > single_order_days)
+    return per.select("customer_id", "total_orders", "first_order", "last_order",
+                      since.alias("days_since_last_order"), gap.alias("typical_gap_days"),
+                      lapsed.alias("lapsed"))
+
+
+CUSTOMER_CHURN_FLAGS_SQL = f"""
+WITH o AS (SELECT DISTINCT customer_id, order_id, order_date FROM order_headers
+           WHERE customer_id IS NOT NULL AND order_date <= DATE '2025-07-01'),
+p AS (SELECT customer_id, count(DISTINCT order_id) AS total_orders, min(order_date) AS first_order,
+             max(order_date) AS last_order FROM o GROUP BY customer_id)
+SELECT customer_id, total_orders, first_order, last_order,
+       CAST(DATE '2025-07-01' - last_order AS INTEGER) AS days_since_last_order,
+       CASE WHEN total_orders >= 2 THEN {half_up('last_order - first_order', 'total_orders - 1', num_scale=0)} END
+         AS typical_gap_days,
+       CASE WHEN total_orders >= 2
+            THEN (DATE '2025-07-01' - last_order) * (total_orders - 1) > (last_order - first_order) * 2
+            ELSE (DATE '2025-07-01' - last_order) > 180 END AS lapsed
+FROM p
+"""

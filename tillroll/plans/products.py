@@ -380,3 +380,40 @@ SELECT category, count(*) AS product_count,
             AS DECIMAL(12,2)) AS avg_margin
 FROM products GROUP BY category
 """
+
+
+def return_reasons_by_category(m: RetailTables) -> DataFrame:
+    """Per product category and return reason (as stored): returned lines, refunds and share.
+
+    Returns are matched to their line by order_item_id and the line to the
+    catalog by product_id; returns whose line or product is unknown drop out.
+    Refunds sum Processed refunds only. The share is the reason's part of the
+    category's returned lines.
+    """
+    lines = m.order_items.select("order_item_id", "product_id")
+    joined = (m.returns.select("order_item_id", "reason", "refund_amount", "refund_status")
+              .join(lines, "order_item_id")
+              .join(m.products.select("product_id", "category"), "product_id"))
+    per_reason = (joined.groupBy("category", "reason")
+                  .agg(F.count(F.lit(1)).alias("returned_lines"),
+                       F.coalesce(F.sum(F.when(F.col("refund_status") == "Processed",
+                                               F.col("refund_amount"))), F.lit(0))
+                       .cast(MONEY).alias("processed_refunds")))
+    share = pct_half_up("returned_lines",
+                        F.sum("returned_lines").over(Window.partitionBy("category")))
+    return per_reason.withColumn("share_of_category_pct", share).orderBy("category",
+                                                                         F.desc("returned_lines"))
+
+
+RETURN_REASONS_BY_CATEGORY_SQL = f"""
+WITH j AS (SELECT p.category, r.reason, r.refund_amount, r.refund_status
+           FROM returns r JOIN order_items i ON i.order_item_id = r.order_item_id
+           JOIN products p ON p.product_id = i.product_id),
+c AS (SELECT category, reason, count(*) AS returned_lines,
+             coalesce(sum(refund_amount) FILTER (WHERE refund_status = 'Processed'), 0) AS refunds
+      FROM j GROUP BY 1, 2)
+SELECT category, reason, returned_lines, {money('refunds')} AS processed_refunds,
+       {pct('returned_lines', 'sum(returned_lines) OVER (PARTITION BY category)')}
+         AS share_of_category_pct
+FROM c
+"""

@@ -1,4 +1,4 @@
-"""Sales rep reports: quota attainment and revenue rolled up the management chain."""
+"""Sales rep reports: quota attainment, team roll-ups and revenue rolled up the management chain."""
 
 from __future__ import annotations
 
@@ -118,3 +118,55 @@ SELECT o.sales_rep_id, CAST(t.depth AS INTEGER) AS depth, t.top AS top_manager_i
             ELSE {money('o.own_revenue + coalesce(b.below, 0)')} END AS team_revenue
 FROM own o LEFT JOIN tops t USING (sales_rep_id) LEFT JOIN below b USING (sales_rep_id)
 """
+
+
+def rep_team_rollup(m: RetailTables) -> DataFrame:
+    """Quarterly revenue, quota and attainment per region and team, with region and total rows.
+
+    Builds on the per-rep quarters of `rep_quota_attainment`: a team's quota
+    is the sum of the quotas of its reps that sold in the quarter. Levels:
+    'team' (region and team set), 'region' (team NULL), 'total' (both NULL).
+    """
+    orders = sales_orders(m.order_headers, m.order_items, dated=True) \
+        .filter(F.col("sales_rep_id").isNotNull())
+    per_rep = (orders.groupBy("sales_rep_id",
+                              F.year("order_date").cast("int").alias("revenue_year"),
+                              F.quarter("order_date").cast("int").alias("revenue_quarter"))
+               .agg(F.sum("revenue").alias("revenue")))
+    joined = per_rep.join(m.sales_reps.select("sales_rep_id", "region", "team", "quarterly_quota"),
+                          "sales_rep_id")
+    rolled = (joined.rollup("revenue_year", "revenue_quarter", "region", "team")
+              .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("selling_reps"),
+                   F.sum("revenue").cast(MONEY).alias("revenue"),
+                   F.sum("quarterly_quota").cast(MONEY).alias("quota")))
+    level = F.when(F.col("gid") == 0, "team").when(F.col("gid") == 1, "region") \
+        .when(F.col("gid") == 3, "total")
+    return (rolled.withColumn("level", level).filter(F.col("level").isNotNull())
+            .select("level", "revenue_year", "revenue_quarter", "region", "team", "selling_reps",
+                    "revenue", "quota",
+                    pct_half_up("revenue", "quota", part_scale=2, whole_scale=2).alias("attainment_pct"))
+            .orderBy("revenue_year", "revenue_quarter", "region", "team"))
+
+
+REP_TEAM_ROLLUP_SQL = f"""
+WITH orders_once AS (SELECT DISTINCT * FROM order_headers),
+s AS (SELECT o.sales_rep_id, CAST(year(o.order_date) AS INTEGER) AS y,
+             CAST(quarter(o.order_date) AS INTEGER) AS q, sum(i.line_total) AS revenue
+      FROM order_items i JOIN orders_once o ON o.order_id = i.order_id
+      WHERE o.order_status IN ('Completed', 'Shipped') AND o.order_date IS NOT NULL
+        AND o.sales_rep_id IS NOT NULL GROUP BY 1, 2, 3),
+j AS (SELECT s.*, r.region, r.team, r.quarterly_quota FROM s
+      JOIN sales_reps r ON r.sales_rep_id = s.sales_rep_id),
+g AS (SELECT 'team' AS level, y, q, region, team, count(*) AS n, sum(revenue) AS revenue,
+             sum(quarterly_quota) AS quota FROM j GROUP BY y, q, region, team
+      UNION ALL
+      SELECT 'region', y, q, region, NULL, count(*), sum(revenue), sum(quarterly_quota)
+      FROM j GROUP BY y, q, region
+      UNION ALL
+      SELECT 'total', y, q, NULL, NULL, count(*), sum(revenue), sum(quarterly_quota)
+      FROM j GROUP BY y, q)
+SELECT level, y AS revenue_year, q AS revenue_quarter, region, team, n AS selling_reps,
+       {money('revenue')} AS revenue, {money('quota')} AS quota,
+       {pct('revenue', 'quota', part_scale=2, whole_scale=2)} AS attainment_pct
+FROM g
+"""

@@ -550,3 +550,34 @@ c AS (SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS total_ord
 SELECT order_month, total_orders, late_orders, {pct('late_orders', 'total_orders')} AS late_pct,
        max_lateness_days FROM c
 """
+
+
+def marketplace_revenue(m: RetailTables) -> DataFrame:
+    """Per marketplace and month: orders, gross revenue, orders with a return, and their share.
+
+    Covers sales orders of the Marketplace channel; marketplace and channel as
+    stored. An order counts as returned when any return names it.
+    """
+    orders = (sales_orders(m.order_headers, m.order_items, dated=True)
+              .filter(F.col("channel") == "Marketplace"))
+    returned = m.returns.select("order_id").distinct().withColumn("_returned", F.lit(True))
+    flagged = orders.join(returned, "order_id", "left")
+    return (flagged.groupBy("marketplace", month_label("order_date").alias("revenue_month"))
+            .agg(F.count(F.lit(1)).alias("total_orders"),
+                 F.sum("revenue").cast(MONEY).alias("gross_revenue"),
+                 F.count_if(F.col("_returned").isNotNull()).alias("returned_orders"))
+            .withColumn("return_rate_pct", pct_half_up("returned_orders", "total_orders"))
+            .orderBy("marketplace", "revenue_month"))
+
+
+MARKETPLACE_REVENUE_SQL = f"""
+WITH {SALES_ORDERS_CTE},
+o AS (SELECT order_id, marketplace, strftime(order_date, '%Y-%m') AS revenue_month,
+             sum(line_total) AS revenue
+      FROM sales WHERE channel = 'Marketplace' AND order_date IS NOT NULL GROUP BY 1, 2, 3),
+c AS (SELECT marketplace, revenue_month, count(*) AS total_orders, sum(revenue) AS gross,
+             count(*) FILTER (WHERE order_id IN (SELECT order_id FROM returns)) AS returned_orders
+      FROM o GROUP BY 1, 2)
+SELECT marketplace, revenue_month, total_orders, {money('gross')} AS gross_revenue, returned_orders,
+       {pct('returned_orders', 'total_orders')} AS return_rate_pct FROM c
+"""
