@@ -187,3 +187,18 @@ def test_forecast_backtest_beats_naive(spark, data_root):
     naive = actual["2024-12"]
     naive_error = sum(abs(naive - actual[k]) for k in months) / 6
     assert model_error < naive_error
+
+
+def test_anomalies_flag_a_planted_spike(spark):
+    start = dt.date(2024, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(120)]
+    spike = start + dt.timedelta(days=100)
+    orders = [order(f"O{i}", date=day.isoformat()) for i, day in enumerate(days)]
+    lines = [{"order_item_id": f"I{i}", "order_id": f"O{i}", "product_id": "P1", "quantity": 1,
+              "unit_price": m(100 + (i % 7) * 10 + (i % 3)),
+              "line_discount": m(0),
+              "line_total": m(5000 if day == spike else 100 + (i % 7) * 10 + (i % 3))}
+             for i, day in enumerate(days)]
+    t = build(spark, order_headers=orders, order_items=lines)
+    flagged = [r.order_date for r in forecast.daily_revenue_anomalies(t).collect() if r.is_anomaly]
+    assert flagged == [spike]

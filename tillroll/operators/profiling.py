@@ -102,7 +102,7 @@ def null_counts(df: DataFrame, table: str, columns: Sequence[str] | None = None)
     return _per_column(df, table, stats, columns)
 
 
-def approx_column_profile(df: DataFrame, table: str, rsd: float = 0.02) -> DataFrame:
+def approx_column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     """Per column: exact row and NULL counts and a HyperLogLog++ estimate of distinct values."""
     stats = {"row_count": lambda c: F.count(F.lit(1)),
              "null_count": lambda c: F.count_if(F.col(c).isNull()),

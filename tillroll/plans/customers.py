@@ -2,8 +2,8 @@
 
 Guest orders (no customer_id) never count as a customer. Acquisition and
 repeat purchasing look at orders of any status; spend and lifetime value
-use lines of Completed, Shipped and Processing orders, as the established
-customer reports do. Per-customer work is grouped by customer_id with
+use lines of Completed, Shipped and Processing orders, by definition of
+these customer reports. Per-customer work is grouped by customer_id with
 partial aggregation, so a customer with very many orders costs no more than
 its share of rows; guest rows are kept out of every customer join.
 """
@@ -106,8 +106,8 @@ def _customer_name() -> F.Column:
 def top_customers(m: RetailTables, n: int = 20) -> DataFrame:
     """The n customers with the highest revenue, with profile, order span and a dense rank.
 
-    avg_order_value here is the mean line total of the customer's lines, as
-    the established report computes it, not revenue per order. Ties at the
+    avg_order_value here is, by this report's definition, the mean line total
+    of the customer's lines, not revenue per order. Ties at the
     cut go to the smaller customer_id. Ranks are computed after the cut:
     every customer with more revenue than a kept one is kept too, so they
     equal the ranks among all customers.

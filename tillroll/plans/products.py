@@ -45,8 +45,9 @@ def best_sellers(m: RetailTables, n: int = 15) -> DataFrame:
 def worst_sellers(m: RetailTables, n: int = 15, statuses=None) -> DataFrame:
     """The n active products with the fewest units sold, unsold ones at 0.
 
-    As established, lines of every order status count, and lines whose order
-    is missing too (`statuses` restricts them to orders with those statuses).
+    By this report's definition lines of every order status count, and lines
+    whose order is missing too (`statuses` restricts them to orders with those
+    statuses).
     """
     if statuses is None:
         lines = m.order_items
@@ -165,7 +166,7 @@ def product_profitability(m: RetailTables) -> DataFrame:
 
     A product without a catalog cost has no cost of goods, profit or margin;
     like any product without a margin it lands in the high tier, as the
-    established report labels it.
+    tiering defines it.
     """
     sold = _sold_products(m)
     profit = sold.select(

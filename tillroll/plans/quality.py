@@ -110,16 +110,16 @@ def business_key_duplicates(m: RetailTables) -> DataFrame:
         F.col("rows_with_repeated_value").alias("rows_with_repeated_email"))
 
 
-def referential_integrity_report(m: RetailTables, legacy: bool = False) -> DataFrame:
+def referential_integrity_report(m: RetailTables, null_customer_is_orphan: bool = False) -> DataFrame:
     """For seven references: total, NULL, valid and orphaned references and a status.
 
-    With `legacy=True`, a NULL order customer counts as orphaned, as the
-    original assessment reported it.
+    With `null_customer_is_orphan=True`, an order without a customer (a guest
+    order) also counts as an orphaned order customer.
     """
     rows = []
     for child, column, parent, parent_column in RAW_REFERENCES:
         counts = P.reference_counts(m.table(child), column, m.table(parent), parent_column)
-        if legacy and (child, column) == ("order_headers", "customer_id"):
+        if null_customer_is_orphan and (child, column) == ("order_headers", "customer_id"):
             counts = counts.withColumn("orphan_refs", F.col("orphan_refs") + F.col("null_refs"))
         rows.append(counts.select(F.lit(f"{child}.{column}->{parent}").alias("fk_name"), "*"))
     return (P.union_all(rows)

@@ -63,7 +63,7 @@ def total_revenue(m: RetailTables, refund_scope: str = "all") -> DataFrame:
 def monthly_revenue(m: RetailTables, exact_discounts: bool = False) -> DataFrame:
     """Per (year, month): orders, gross revenue, order discounts and net revenue, unrounded.
 
-    Order discounts are, as the established report defines them, the mean of
+    Order discounts are, by this report's definition, the mean of
     the order discount over the month's sales lines times the month's order
     count, a line-weighted estimate; `exact_discounts=True` sums each
     order's discount once instead.

@@ -25,7 +25,7 @@ from tillroll.tables import RetailTables
 AS_OF = dt.date(2025, 7, 1)
 DATA_START = dt.date(2023, 1, 1)
 
-# Row counts the original cleaned data set was expected to have.
+# Default expectations: the row counts of the retailer's first cleaned extract.
 PUBLISHED_CLEAN_COUNTS = {"customers": 4506, "products": 500, "stores": 50, "sales_reps": 80,
                           "order_headers": 50000, "order_items": 104643, "returns": 5979}
 
