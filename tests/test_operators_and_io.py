@@ -202,3 +202,16 @@ def test_anomalies_flag_a_planted_spike(spark):
     t = build(spark, order_headers=orders, order_items=lines)
     flagged = [r.order_date for r in forecast.daily_revenue_anomalies(t).collect() if r.is_anomaly]
     assert flagged == [spike]
+
+
+def test_exact_median_paths_agree_with_python(spark):
+    import statistics
+    from tillroll.operators.profiling import exact_median, numeric_profile
+    rnd = random.Random(5)
+    for n in (1, 2, 7, 1000):
+        values = [Decimal(rnd.randint(-50, 50)) / 4 for _ in range(n)] + [None]
+        df = spark.createDataFrame([(v,) for v in values], "x decimal(10,2)")
+        expected = float(statistics.median([v for v in values if v is not None]))
+        assert numeric_profile(df, "t", ["x"]).first().median_value == expected
+        assert numeric_profile(df, "t", ["x"], one_task_limit=0).first().median_value == expected
+        assert exact_median(df, "x", single_task_rows=0).first().median_value == expected

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 from tillroll.functions.numeric import pct_half_up
+from tillroll.operators.ranking import global_rank
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -168,11 +169,43 @@ def reference_counts(child: DataFrame, column: str, parent: DataFrame, parent_co
         .alias("orphan_refs"))
 
 
-def numeric_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+# Columns with more distinct values than this get their median without one-task merging.
+MEDIAN_IN_ONE_TASK_LIMIT = 1_000_000
+
+
+def exact_median(df: DataFrame, column: str, single_task_rows: int | None = None) -> DataFrame:
+    """One row: the exact median of a column's non-NULL values (mean of the two middle ones).
+
+    Values are reduced to (value, count) pairs, ordered and counted
+    cumulatively with `global_rank`, so no task has to hold every distinct
+    value; the middle positions are then read off the cumulative counts.
+    """
+    values = df.select(F.col(column).cast(DoubleType()).alias("v")).filter(F.col("v").isNotNull())
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).withColumn("neg", -F.col("v"))
+    extra = {} if single_task_rows is None else {"single_task_rows": single_task_rows, "ranges": 5}
+    ranked = global_rank(counts, "neg", "v", "_r", running_col="cum", total_col="total", weight="n",
+                         **extra)
+    lower = F.floor((F.col("total") + 1) / 2)
+    upper = F.floor(F.col("total") / 2) + 1
+    before = F.col("cum") - F.col("n")
+    hit_lower = (before < lower) & (lower <= F.col("cum"))
+    hit_upper = (before < upper) & (upper <= F.col("cum"))
+    return ranked.agg(((F.max(F.when(hit_lower, F.col("v"))) + F.max(F.when(hit_upper, F.col("v"))))
+                       / 2).alias("median_value"))
+
+
+def numeric_profile(df: DataFrame, table: str, columns: Sequence[str],
+                    one_task_limit: int = MEDIAN_IN_ONE_TASK_LIMIT) -> DataFrame:
     """Per column over non-NULL values: min, max, mean, exact median, sample stddev, zeros.
 
-    The median averages the two middle values of an even count.
+    The median averages the two middle values of an even count. Spark's exact
+    percentile merges every distinct value of a column in one task; it is
+    used only where a HyperLogLog estimate shows at most `one_task_limit`
+    distinct values, and `exact_median` handles the wider columns.
     """
+    estimates = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns]).first()
+    wide = [c for c in columns if estimates[c] > one_task_limit]
+
     def dbl(c: str) -> F.Column:
         return F.col(c).cast(DoubleType())
 
@@ -181,11 +214,22 @@ def numeric_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFr
         return (F.sum(F.col(c).cast(DecimalType(38, 4))).cast(DoubleType())
                 / F.count(F.col(c)))
 
+    def median(c: str) -> F.Column:
+        return F.lit(None).cast(DoubleType()) if c in wide else F.median(dbl(c))
+
     stats = {"min_value": lambda c: F.min(dbl(c)), "max_value": lambda c: F.max(dbl(c)),
-             "mean_value": exact_mean, "median_value": lambda c: F.median(dbl(c)),
+             "mean_value": exact_mean, "median_value": median,
              "stddev_value": lambda c: F.stddev_samp(dbl(c)),
              "zero_count": lambda c: F.count_if(F.col(c) == 0)}
-    return _per_column(df, table, stats, columns)
+    out = _per_column(df, table, stats, columns)
+    if not wide:
+        return out
+    medians = union_all(exact_median(df, c).select(F.lit(c).alias("column_name"),
+                                                   F.col("median_value").alias("_wide_median"))
+                        for c in wide)
+    return (out.join(medians, "column_name", "left")
+            .withColumn("median_value", F.coalesce("median_value", "_wide_median"))
+            .select("table_name", "column_name", *stats))
 
 
 def approx_quantiles(df: DataFrame, table: str, columns: Sequence[str],

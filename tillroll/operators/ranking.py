@@ -26,14 +26,16 @@ SINGLE_TASK_ROWS = 2_000_000
 
 def global_rank(df: DataFrame, value: str, tie: str, rank_col: str,
                 running_col: str | None = None, total_col: str | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS, ranges: int | None = None) -> DataFrame:
+                single_task_rows: int = SINGLE_TASK_ROWS, ranges: int | None = None,
+                weight: str | None = None) -> DataFrame:
     """Add `rank_col` (rank by `value` descending, with gaps) and optional totals.
 
-    `running_col` sums `value` in the order (value descending, tie ascending)
-    up to and including the row; `total_col` holds the sum over all rows.
-    NULL values sort last and tie with each other; they add nothing to sums.
-    `tie` must be unique.
+    `running_col` sums `weight` (by default `value` itself) in the order
+    (value descending, tie ascending) up to and including the row;
+    `total_col` holds the sum over all rows. NULL values sort last and tie
+    with each other; a NULL weight adds nothing. `tie` must be unique.
     """
+    weight = weight or value
     spark = df.sparkSession
     base = materialize(df, "rank-input")
     order = [F.col(value).desc_nulls_last(), F.col(tie).asc()]
@@ -42,16 +44,19 @@ def global_rank(df: DataFrame, value: str, tie: str, rank_col: str,
         out = base.withColumn(rank_col, F.rank().over(
             Window.orderBy(F.col(value).desc_nulls_last())).cast("int"))
         if running_col:
-            out = out.withColumn(running_col, F.sum(value).over(
+            out = out.withColumn(running_col, F.sum(weight).over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         if total_col:
-            out = out.withColumn(total_col, F.sum(value).over(
+            out = out.withColumn(total_col, F.sum(weight).over(
                 w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         return out
     nulls = base.filter(F.col(value).isNull())
     ranked, non_null, total = _ranged_rank(base.filter(F.col(value).isNotNull()), value, tie,
-                                           rank_col, running_col, order, ranges)
-    value_type = base.schema[value].dataType
+                                           rank_col, running_col, order, ranges, weight)
+    null_total = nulls.agg(F.sum(weight)).first()[0] if weight != value else None
+    if null_total is not None:
+        total = total + null_total
+    value_type = base.schema[weight].dataType
     nulls = nulls.withColumn(rank_col, F.lit(non_null + 1).cast("int"))
     if running_col:
         nulls = nulls.withColumn(running_col, F.lit(total).cast(ranked.schema[running_col].dataType))
@@ -63,7 +68,7 @@ def global_rank(df: DataFrame, value: str, tie: str, rank_col: str,
 
 
 def _ranged_rank(base: DataFrame, value: str, tie: str, rank_col: str,
-                 running_col: str | None, order, ranges: int | None):
+                 running_col: str | None, order, ranges: int | None, weight: str):
     spark = base.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The range split rests on a sample; materializing it keeps every later
@@ -73,17 +78,19 @@ def _ranged_rank(base: DataFrame, value: str, tie: str, rank_col: str,
     w = Window.partitionBy("_range").orderBy(*order)
     local = (ranged.withColumn("_local_rank", F.rank().over(
                  Window.partitionBy("_range").orderBy(F.col(value).desc())))
-             .withColumn("_local_sum", F.sum(value).over(
+             .withColumn("_local_sum", F.sum(weight).over(
                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     stats = (local.groupBy("_range")
-             .agg(F.count(F.lit(1)).alias("cnt"), F.sum(value).alias("total"),
+             .agg(F.count(F.lit(1)).alias("cnt"), F.sum(weight).alias("total"),
                   F.max(value).alias("first_v"), F.min(value).alias("last_v"),
                   F.max("_local_rank").alias("last_rank"))
              .orderBy("_range").collect())
     value_type = base.schema[value].dataType
-    is_decimal = isinstance(value_type, DecimalType)
+    weight_type = base.schema[weight].dataType
+    is_decimal = isinstance(weight_type, DecimalType)
     offsets = []
-    start, before = 0, (Decimal(0) if is_decimal else 0.0)
+    integral = weight_type.typeName() in ("integer", "long", "short", "byte")
+    start, before = 0, (Decimal(0) if is_decimal else 0 if integral else 0.0)
     history: list = []
     for row in stats:
         # Rows with a value equal to this range's first value may sit at the
@@ -100,7 +107,8 @@ def _ranged_rank(base: DataFrame, value: str, tie: str, rank_col: str,
         start += row["cnt"]
         before += row["total"] if row["total"] is not None else 0
         history.append(row)
-    sum_type = DecimalType(38, value_type.scale) if is_decimal else value_type
+    sum_type = DecimalType(38, weight_type.scale) if is_decimal else LongType() \
+        if integral else weight_type
     schema = StructType([StructField("_range", IntegerType()),
                          StructField("_start", LongType()),
                          StructField("_before", sum_type),
