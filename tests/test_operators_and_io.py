@@ -215,3 +215,18 @@ def test_exact_median_paths_agree_with_python(spark):
         assert numeric_profile(df, "t", ["x"]).first().median_value == expected
         assert numeric_profile(df, "t", ["x"], one_task_limit=0).first().median_value == expected
         assert exact_median(df, "x", single_task_rows=0).first().median_value == expected
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tillroll.operators.skew import hot_keys, salted_join
+    # A third of the rows share one key, as a best-selling product would.
+    rows = [(f"L{i}", "HOT" if i % 3 == 0 else f"P{i % 50}" if i % 7 else None) for i in range(3000)]
+    big = spark.createDataFrame(rows, "line string, product string")
+    small = spark.createDataFrame([("HOT", "toys")] + [(f"P{i}", f"c{i % 4}") for i in range(40)],
+                                  "product string, category string")
+    assert hot_keys(big, "product") [:1] == ["HOT"]
+    for how in ("inner", "left", "left_semi"):
+        plain = sorted(map(str, big.join(small, "product", how).collect()))
+        salted = sorted(map(str, salted_join(big, small, "product", how, salts=8,
+                                             spread_by="line").collect()))
+        assert salted == plain

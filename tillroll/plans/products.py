@@ -17,6 +17,7 @@ from tillroll.functions.numeric import (div_half_up, money_avg, pct_half_up, rat
                                         ratio_below)
 from tillroll.functions.sqltext import half_up, money, pct
 from tillroll.operators.ranking import global_rank
+from tillroll.operators.skew import salted_join
 from tillroll.plans.sales import (MONEY, SALES_STATUSES, product_sales, sales_lines,
                                   unique_orders, with_status)
 from tillroll.tables import RetailTables
@@ -93,11 +94,13 @@ def category_order_counts(m: RetailTables, statuses=SALES_STATUSES) -> DataFrame
     """Distinct orders per category; an order with several categories counts in each.
 
     Lines are reduced to distinct (product, order) pairs before they meet the
-    catalog, and to distinct (category, order) pairs after.
+    catalog, and to distinct (category, order) pairs after; a best-selling
+    product's pairs are spread over several tasks (`operators.skew`).
     """
     pairs = (sales_lines(m.order_headers, m.order_items, statuses)
              .select("product_id", "order_id").distinct())
-    return (pairs.join(m.products.select("product_id", "category"), "product_id")
+    catalog = m.products.select("product_id", "category")
+    return (salted_join(pairs, catalog, "product_id", spread_by="order_id")
             .groupBy("category").agg(F.count_distinct("order_id").alias("order_count")))
 
 
@@ -392,9 +395,10 @@ def return_reasons_by_category(m: RetailTables) -> DataFrame:
     category's returned lines.
     """
     lines = m.order_items.select("order_item_id", "product_id")
-    joined = (m.returns.select("order_item_id", "reason", "refund_amount", "refund_status")
-              .join(lines, "order_item_id")
-              .join(m.products.select("product_id", "category"), "product_id"))
+    returned = (m.returns.select("return_id", "order_item_id", "reason", "refund_amount",
+                                 "refund_status").join(lines, "order_item_id"))
+    joined = salted_join(returned, m.products.select("product_id", "category"), "product_id",
+                         spread_by="return_id")
     per_reason = (joined.groupBy("category", "reason")
                   .agg(F.count(F.lit(1)).alias("returned_lines"),
                        F.coalesce(F.sum(F.when(F.col("refund_status") == "Processed",
