@@ -230,3 +230,12 @@ def test_salted_join_equals_plain_join(spark):
         salted = sorted(map(str, salted_join(big, small, "product", how, salts=8,
                                              spread_by="line").collect()))
         assert salted == plain
+
+
+def test_csv_keeps_spaces_empty_strings_and_line_breaks(spark, scratch):
+    # Made-up values that CSV handles badly: edge spaces, empty text, quotes, commas, line breaks.
+    rows = [(" pad ", ""), (None, 'a,b"c'), ("line\nbreak", None), ("", " ")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    csv.write_csv(df, os.path.join(scratch, "odd"))
+    back = csv.read_raw_csv(spark, os.path.join(scratch, "odd"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))

@@ -17,14 +17,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.contract import RAW_SCHEMAS
 
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
+# Shared by writing and reading: values keep their edge spaces (Spark's writer trims them by
+# default), and quoted values may span lines.
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+# Spark writes an empty string as "" and NULL as an empty field; on reading, the quoted
+# empty comes back as this marker first, so it can be told apart from NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
+def _restore_empty_strings(df: DataFrame) -> DataFrame:
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c))
+                           for c in text})
+
+
 def header_columns(spark: SparkSession, path: str) -> list[str]:
     """Column names from the header line of a CSV folder, read as text (no inference)."""
     first = (spark.read.options(header="false", inferSchema="false", sep=",", quote='"',
-                                escape='"').csv(path).limit(1).collect())
+                                escape='"', multiLine="true").csv(path).limit(1).collect())
     if not first:
         raise ValueError(f"no header in {path}")
     return [str(v) for v in first[0]]
@@ -39,20 +53,22 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = Non
     """
     names = columns or header_columns(spark, path)
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    return (spark.read.schema(schema)
-            .options(header="true", sep=",", quote='"', escape='"', enforceSchema="false",
-                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                     mode="FAILFAST")
-            .csv(path))
+    return _restore_empty_strings(
+        spark.read.schema(schema)
+        .options(header="true", sep=",", quote='"', escape='"', enforceSchema="false",
+                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                 multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK)
+        .csv(path))
 
 
 def read_clean_csv(spark: SparkSession, path: str, table: str,
                    schema: StructType | None = None) -> DataFrame:
     """Read a cleaned CSV folder with the table's declared types; a malformed value fails the job."""
     declared = schema or RAW_SCHEMAS[table]
-    return (spark.read.schema(declared)
-            .options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false")
-            .csv(path))
+    return _restore_empty_strings(
+        spark.read.schema(declared)
+        .options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="false", emptyValue=_EMPTY_MARK)
+        .csv(path))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
