@@ -56,6 +56,7 @@ revenue_time_rollup = _on_tables(revenue.revenue_time_rollup)
 store_revenue_rollup = _on_tables(revenue.store_revenue_rollup)
 late_arrivals = _on_tables(revenue.late_arrivals)
 marketplace_revenue = _on_tables(revenue.marketplace_revenue)
+store_performance = _on_tables(revenue.store_performance)
 
 # Customers
 total_customers = _on_tables(customers.total_customers)

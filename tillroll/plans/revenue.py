@@ -581,3 +581,43 @@ c AS (SELECT marketplace, revenue_month, count(*) AS total_orders, sum(revenue)
 SELECT marketplace, revenue_month, total_orders, {money('gross')} AS gross_revenue, returned_orders,
        {pct('returned_orders', 'total_orders')} AS return_rate_pct FROM c
 """
+
+
+def store_performance(m: RetailTables) -> DataFrame:
+    """Per store and calendar quarter: orders, revenue, revenue per square foot and rank in region.
+
+    In-store sales orders are summed per store and quarter first, then joined
+    to the stores (unknown stores drop out). Revenue per square foot is
+    rounded half-up to 2 places and NULL without a positive floor area; the
+    rank orders stores of the same region and quarter by revenue.
+    """
+    per_store = (sales_orders(m.order_headers, m.order_items, dated=True)
+                 .filter(F.col("store_id").isNotNull())
+                 .groupBy("store_id", F.year("order_date").cast("int").alias("revenue_year"),
+                          F.quarter("order_date").cast("int").alias("revenue_quarter"))
+                 .agg(F.count(F.lit(1)).alias("total_orders"),
+                      F.sum("revenue").cast(MONEY).alias("revenue")))
+    stores = m.stores.select("store_id", "store_type", "region", "square_footage")
+    joined = per_store.join(stores, "store_id")
+    area = F.col("square_footage")
+    per_foot = F.when(area > 0, money_avg("revenue", area))
+    w = Window.partitionBy("region", "revenue_year", "revenue_quarter").orderBy(F.desc("revenue"))
+    return joined.select("store_id", "revenue_year", "revenue_quarter", "store_type", "region",
+                         "total_orders", "revenue", per_foot.alias("revenue_per_sq_ft"),
+                         F.rank().over(w).cast("int").alias("region_rank"))
+
+
+STORE_PERFORMANCE_SQL = f"""
+WITH {SALES_ORDERS_CTE},
+q AS (SELECT store_id, CAST(year(order_date) AS INTEGER) AS revenue_year,
+             CAST(quarter(order_date) AS INTEGER) AS revenue_quarter,
+             count(DISTINCT order_id) AS total_orders, sum(line_total) AS revenue
+      FROM sales WHERE store_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT q.store_id, revenue_year, revenue_quarter, s.store_type, s.region, total_orders,
+       {money('revenue')} AS revenue,
+       CASE WHEN s.square_footage > 0 THEN {money(half_up('revenue', 's.square_footage'))} END
+         AS revenue_per_sq_ft,
+       CAST(rank() OVER (PARTITION BY s.region, revenue_year, revenue_quarter ORDER BY revenue DESC)
+            AS INTEGER) AS region_rank
+FROM q JOIN stores s ON s.store_id = q.store_id
+"""
