@@ -60,20 +60,6 @@ def growth_pct(current: ColumnOrName, previous: ColumnOrName, scale: int = 2) ->
     return pct_half_up(cur - prev, prev, scale=scale, part_scale=2, whole_scale=2)
 
 
-def round_half_up(value: ColumnOrName, scale: int = 2) -> Column:
-    """Half-up rounding of an exact decimal value (Spark's round on decimals)."""
-    return F.round(_col(value), scale)
-
-
-def sum_money(c: ColumnOrName) -> Column:
-    """Sum of a money column as decimal(38,2)."""
-    return F.sum(_col(c)).cast(DecimalType(38, 2))
-
-
-def zero_if_null(c: ColumnOrName, dtype: str = "decimal(38,2)") -> Column:
-    return F.coalesce(_col(c), F.lit(0).cast(dtype))
-
-
 def ratio_below(num: ColumnOrName, den: ColumnOrName, bound: int) -> Column:
     """Whether num / den < bound, decided exactly (no division); NULL when den is 0 or NULL."""
     n, d = _col(num), _col(den)

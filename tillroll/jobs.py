@@ -13,7 +13,6 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.text import standardize
 from tillroll.operators import defects
@@ -226,11 +225,6 @@ def inject_reregistrations(spark: SparkSession, base_dir: str) -> DataFrame:
                                           "customer_id", "registration_date", 0.01, seed=7)
 
 
-def rows_of(df: DataFrame) -> int:
-    """Row count of a DataFrame, computed by Spark."""
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
 # Jobs that write: each puts its output in a new folder under the shared work folder.
 def clean_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean all seven tables in dependency order, write them, and report rows written per table."""

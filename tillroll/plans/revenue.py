@@ -15,13 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
+from pyspark.sql.types import DoubleType
 
 from tillroll.functions.dates import month_label, utc_date
 from tillroll.functions.numeric import growth_pct, money_avg, pct_half_up
 from tillroll.functions.sqltext import half_up, money, pct
-from tillroll.plans.sales import (MONEY, SALES_STATUSES, line_totals_per_order, sales_lines,
-                                  sales_orders, unique_orders, with_status)
+from tillroll.plans.sales import (MONEY, SALES_STATUSES, sales_lines, sales_orders,
+                                  unique_orders, with_status)
 from tillroll.tables import RetailTables
 
 
