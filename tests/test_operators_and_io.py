@@ -69,7 +69,8 @@ def test_csv_round_trips(spark, scratch, sf0001):
     raw = csv.read_raw_csv(spark, os.path.join(scratch, "order_items_clean"))
     assert raw.columns == t.order_items.columns
     assert {f.dataType.simpleString() for f in raw.schema.fields} == {"string"}
-    again = csv.write_clean_csv(spark, {"order_items": t.order_items.limit(5)}, scratch)
+    again = csv.write_clean_csv(spark, {"order_items": t.order_items.limit(5)}, scratch,
+                                mode="overwrite")
     assert again.first().rows_written == 5
     assert csv.read_clean_csv(spark, os.path.join(scratch, "order_items_clean"), "order_items").count() == 5
 

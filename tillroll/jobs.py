@@ -248,7 +248,8 @@ def load_and_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the target tables in a new database, load the given tables, and run post-load checks."""
     location = scratch_path(spark, "warehouse")
     database = "retail_" + location.rsplit("-", 1)[-1][:12]
-    return catalog.load_and_check(RetailTables.load(spark, base_dir), database, location)
+    return catalog.load_and_check(RetailTables.load(spark, base_dir), database, location,
+                                  replace=True)
 
 
 def quarantine_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,12 +24,18 @@ def _ddl(database: str, table: str) -> str:
     return f"CREATE TABLE {database}.{table} ({', '.join(cols)}) USING parquet"
 
 
-def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create `database` if needed and (re)create the seven empty target tables in it."""
+def create_tables(spark: SparkSession, database: str, location: str | None = None,
+                  replace: bool = False) -> None:
+    """Create `database` if needed and the seven empty target tables in it.
+
+    An existing target table is an error unless `replace=True`, which drops
+    and recreates it (with its data, if the catalog manages it).
+    """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for table in TABLE_NAMES:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+        if replace:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
         spark.sql(_ddl(database, table))
 
 
@@ -97,9 +103,13 @@ def post_load_checks(spark: SparkSession, database: str) -> DataFrame:
     return out
 
 
-def load_and_check(m: RetailTables, database: str, location: str | None = None) -> DataFrame:
-    """Create the target tables, load dimensions then facts, and return the post-load checks."""
+def load_and_check(m: RetailTables, database: str, location: str | None = None,
+                   replace: bool = False) -> DataFrame:
+    """Create the target tables, load dimensions then facts, and return the post-load checks.
+
+    `replace=True` drops and recreates target tables that already exist.
+    """
     spark = m.customers.sparkSession
-    create_tables(spark, database, location)
+    create_tables(spark, database, location, replace)
     load_tables(m, database)
     return post_load_checks(spark, database)

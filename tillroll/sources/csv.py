@@ -83,10 +83,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
 
 
 def write_clean_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,
-                    mode: str = "overwrite") -> DataFrame:
+                    mode: str = "errorifexists") -> DataFrame:
     """Write each table to `<out_dir>/<table>_clean` as CSV; returns table_name, rows_written.
 
-    `mode="overwrite"` replaces an earlier export of the same table.
+    By default an existing export is an error; `mode="overwrite"` replaces it.
     """
     rows = [(name, write_csv(df, os.path.join(out_dir, f"{name}_clean"), mode))
             for name, df in tables.items()]
