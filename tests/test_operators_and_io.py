@@ -240,3 +240,19 @@ def test_csv_keeps_spaces_empty_strings_and_line_breaks(spark, scratch):
     csv.write_csv(df, os.path.join(scratch, "odd"))
     back = csv.read_raw_csv(spark, os.path.join(scratch, "odd"))
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_salted_repairs_equal_plain_repairs(spark):
+    from tillroll.operators.cleaning import has_parent, lookup
+    # Made-up orders: one customer holds a third of them; some ids are unknown or NULL.
+    rows = [(f"O{i}", "C-HOT" if i % 3 == 0 else (None if i % 11 == 0 else f"C{i % 40}"))
+            for i in range(1500)]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string")
+    people = spark.createDataFrame([("C-HOT", "VIP")] + [(f"C{i}", "New") for i in range(30)],
+                                   "customer_id string, segment string")
+    plain = has_parent(orders, "customer_id", people, "customer_id", "found")
+    salted = has_parent(orders, "customer_id", people, "customer_id", "found", salt_hot=True, salts=4)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, salted.collect()))
+    a = lookup(orders, people, "customer_id", {"segment": "seg"})
+    b = lookup(orders, people, "customer_id", {"segment": "seg"}, salt_hot=True, salts=4)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType
 from tillroll.functions.dates import month_label, month_start, months_between_starts
 from tillroll.functions.numeric import div_half_up, money_avg, pct_half_up
 from tillroll.functions.sqltext import half_up, money, pct
+from tillroll.operators.skew import salted_join
 from tillroll.plans.sales import MONEY, buyer_totals, sales_orders
 from tillroll.tables import RetailTables
 
@@ -208,13 +209,15 @@ def new_vs_returning_revenue(m: RetailTables) -> DataFrame:
     """Per month: revenue of first-time buyers, returning buyers and guests, with buyer counts.
 
     A buyer is new in the month of their earliest order of any status.
-    Guest orders bypass the join to first-order months.
+    Guest orders bypass the join to first-order months, and a customer with
+    a large share of the orders is spread over several tasks in it.
     """
     orders = sales_orders(m.order_headers, m.order_items, dated=True) \
         .select("order_id", "customer_id", "order_date", "revenue")
     first = first_order_dates(m).select("customer_id", month_start("first_order_date")
                                         .alias("first_month"))
-    known = orders.filter(F.col("customer_id").isNotNull()).join(first, "customer_id")
+    known = salted_join(orders.filter(F.col("customer_id").isNotNull()), first, "customer_id",
+                        spread_by="order_id")
     guests = orders.filter(F.col("customer_id").isNull()).withColumn(
         "first_month", F.lit(None).cast("date"))
     both = known.unionByName(guests)
