@@ -284,3 +284,33 @@ def test_rep_hierarchy_with_cycle(spark):
     assert (rows["GONE"].depth, rows["GONE"].top_manager_id) == (0, "GONE")
     assert rows["X"].depth is None and rows["X"].team_revenue is None
     assert rows["Z"].depth is None and rows["Z"].team_revenue == Decimal("7.00")
+
+
+def test_identity_merge_with_a_placeholder_email(spark):
+    # Made-up registrations: a third share one placeholder email, which merges them all.
+    rows = [_customer(f"C{i:03d}", email="none@example.com" if i % 3 == 0 else f"u{i}@x.com",
+                      phone=f"555-010-{i % 50:04d}" if i % 5 == 0 else None) for i in range(300)]
+    t = build(spark, customers=rows)
+    got = {r.customer_id: (r.identity_id, r.identity_size)
+           for r in identity.customer_identity_merge(t).collect()}
+    parent = {r["customer_id"]: r["customer_id"] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    groups: dict[str, list[str]] = {}
+    for r in rows:
+        for key in (r["email"], r["phone"] and "".join(ch for ch in r["phone"] if ch.isdigit())):
+            if key:
+                groups.setdefault(key, []).append(r["customer_id"])
+    for members in groups.values():
+        for other in members[1:]:
+            a, b = find(members[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    sizes: dict[str, int] = {}
+    for cid in parent:
+        sizes[find(cid)] = sizes.get(find(cid), 0) + 1
+    assert got == {cid: (find(cid), sizes[find(cid)]) for cid in parent}

@@ -206,7 +206,7 @@ monthly_revenue_forecast = _on_tables(forecast.monthly_revenue_forecast)
 daily_revenue_anomalies = _on_tables(forecast.daily_revenue_anomalies)
 
 
-# Defect injection, with the parameters of the shipped test data sets
+# Defect injection with fixed, repeatable parameters
 def inject_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers with 10% of emails and 5% of phones cleared (seed 7)."""
     return defects.inject_nulls(RetailTables.load(spark, base_dir).customers, "customer_id",
@@ -256,5 +256,5 @@ def quarantine_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the order headers: passing rows to a target, failing rows to quarantine; returns the failures."""
     m = RetailTables.load(spark, base_dir)
     target, held = scratch_path(spark, "orders-target"), scratch_path(spark, "orders-quarantine")
-    quarantine.ingest_orders(m.order_headers, m.customers, target, held).collect()
+    quarantine.ingest_orders(m.order_headers, m.customers, target, held)
     return quarantine.quarantined(spark, held)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.skew import hot_keys, salted_join
 from tillroll.session import materialize
 
 MAX_ROUNDS = 1000
@@ -33,10 +34,12 @@ def key_components(memberships: DataFrame, nodes: DataFrame, max_rounds: int = M
                           .distinct(), "components-members")
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")),
                          "components-labels")
+    # A key held by many nodes (a placeholder email, say) is spread over several tasks.
+    hot = hot_keys(members, "key")
     for _ in range(max_rounds):
         per_key = (members.join(labels, "node")
                    .groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (members.join(per_key, "key")
+        offered = (salted_join(members, per_key, "key", spread_by="node", hot=hot)
                    .groupBy("node").agg(F.min("key_label").alias("offered")))
         updated = (labels.join(offered, "node", "left")
                    .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"),

@@ -24,13 +24,16 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                salts: int = 32, min_share: float = 0.01, spread_by: str | None = None) -> DataFrame:
+                salts: int = 32, min_share: float = 0.01, spread_by: str | None = None,
+                hot: list | None = None) -> DataFrame:
     """`big.join(small, key, how)` with the hot keys of `big` spread over `salts` tasks.
 
     `how` is 'inner', 'left' or 'left_semi'. The salt of a hot row is a hash
     of `spread_by` (by default every column), so it repeats on recomputation.
+    `hot` passes hot keys found earlier, for joins repeated on the same keys.
     """
-    hot = hot_keys(big, key, min_share)
+    if hot is None:
+        hot = hot_keys(big, key, min_share)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import digits_only, strip_edges
 from tillroll.operators.graph import key_components
+from tillroll.operators.skew import salted_join
 from tillroll.tables import RetailTables
 
 
@@ -33,6 +34,6 @@ def customer_identity_merge(m: RetailTables) -> DataFrame:
     components = key_components(identity_keys(customers),
                                 customers.select(F.col("customer_id").alias("node")))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("identity_size"))
-    return (components.join(sizes, "component")
+    return (salted_join(components, sizes, "component", spread_by="node")
             .select(F.col("node").alias("customer_id"), F.col("component").alias("identity_id"),
                     "identity_size"))
