@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 from tillroll.functions.dates import month_label, month_start, months_between_starts
 from tillroll.functions.numeric import div_half_up, money_avg, pct_half_up
 from tillroll.functions.sqltext import half_up, money, pct
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import hot_keys, salted_join
 from tillroll.plans.sales import MONEY, buyer_totals, sales_orders
 from tillroll.tables import RetailTables
 
@@ -217,7 +217,7 @@ def new_vs_returning_revenue(m: RetailTables) -> DataFrame:
     first = first_order_dates(m).select("customer_id", month_start("first_order_date")
                                         .alias("first_month"))
     known = salted_join(orders.filter(F.col("customer_id").isNotNull()), first, "customer_id",
-                        spread_by="order_id")
+                        spread_by="order_id", hot=hot_keys(m.order_headers, "customer_id"))
     guests = orders.filter(F.col("customer_id").isNull()).withColumn(
         "first_month", F.lit(None).cast("date"))
     both = known.unionByName(guests)

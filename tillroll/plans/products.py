@@ -17,7 +17,7 @@ from tillroll.functions.numeric import (div_half_up, money_avg, pct_half_up, rat
                                         ratio_below)
 from tillroll.functions.sqltext import half_up, money, pct
 from tillroll.operators.ranking import global_rank
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import hot_keys, salted_join
 from tillroll.plans.sales import (MONEY, SALES_STATUSES, product_sales, sales_lines,
                                   unique_orders, with_status)
 from tillroll.tables import RetailTables
@@ -100,7 +100,8 @@ def category_order_counts(m: RetailTables, statuses=SALES_STATUSES) -> DataFrame
     pairs = (sales_lines(m.order_headers, m.order_items, statuses)
              .select("product_id", "order_id").distinct())
     catalog = m.products.select("product_id", "category")
-    return (salted_join(pairs, catalog, "product_id", spread_by="order_id")
+    hot = hot_keys(m.order_items, "product_id")
+    return (salted_join(pairs, catalog, "product_id", spread_by="order_id", hot=hot)
             .groupBy("category").agg(F.count_distinct("order_id").alias("order_count")))
 
 
@@ -398,7 +399,7 @@ def return_reasons_by_category(m: RetailTables) -> DataFrame:
     returned = (m.returns.select("return_id", "order_item_id", "reason", "refund_amount",
                                  "refund_status").join(lines, "order_item_id"))
     joined = salted_join(returned, m.products.select("product_id", "category"), "product_id",
-                         spread_by="return_id")
+                         spread_by="return_id", hot=hot_keys(m.order_items, "product_id"))
     per_reason = (joined.groupBy("category", "reason")
                   .agg(F.count(F.lit(1)).alias("returned_lines"),
                        F.coalesce(F.sum(F.when(F.col("refund_status") == "Processed",
