@@ -181,7 +181,7 @@ def quality_assessment(m: RetailTables) -> DataFrame:
              "table_name", "item", ["total_rows", "duplicate_rows", "duplicate_pct"]),
         long(pk_uniqueness_report(m), "keys", "table_name", "key_column",
              ["total_rows", "unique_keys", "duplicate_keys", "status"]),
-        long(referential_integrity_report(m).withColumn("t", F.lit(None).cast("string")),
+        long(referential_integrity_report(m).withColumn("t", F.split("fk_name", r"\.")[0]),
              "references", "t", "fk_name",
              ["total_rows", "null_refs", "valid_refs", "orphan_refs", "status"]),
         long(business_key_duplicates(m).withColumn("t", F.lit("customers"))
