@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
@@ -257,8 +257,13 @@ def value_counts(df: DataFrame, table: str, columns: Sequence[str], scale: int =
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("s")).select("s.*")
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
-    total = F.sum("value_count").over(Window.partitionBy("column_name"))
-    return (counts.withColumn("value_pct", pct_half_up("value_count", total, scale=scale))
+    # Every row holds one value per column, so a column's total is the table's row count.
+    totals = df.agg(F.count(F.lit(1)).alias("_rows"))
+    return (counts.join(totals.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                                   F.col("_rows").alias("_rows"))
+                                                          for c in columns])).alias("t"))
+                        .select("t.*"), "column_name")
+            .withColumn("value_pct", pct_half_up("value_count", "_rows", scale=scale))
             .filter(F.col("value").isNotNull())
             .select(F.lit(table).alias("table_name"), "column_name", "value", "value_count",
                     "value_pct"))
