@@ -314,3 +314,15 @@ def test_identity_merge_with_a_placeholder_email(spark):
     for cid in parent:
         sizes[find(cid)] = sizes.get(find(cid), 0) + 1
     assert got == {cid: (find(cid), sizes[find(cid)]) for cid in parent}
+
+
+def test_clean_customers_legacy_rules(spark):
+    t = build(spark, customers=[
+        _customer("V1", segment="VIP", email="v@x.com"),
+        _customer("N1"), _customer("N2"), _customer("N3"),
+        _customer("A1", email="A@x.com", date="2024-01-01"),
+        _customer("A2", email="a@x.com", date="2024-02-01")])
+    default = sorted(r.customer_id for r in cleaners.clean_customers(t.customers).collect())
+    legacy = sorted(r.customer_id for r in cleaners.clean_customers(t.customers, legacy=True).collect())
+    assert default == ["A1", "N1", "N2", "N3", "V1"]
+    assert legacy == ["A1", "A2", "N1"]
