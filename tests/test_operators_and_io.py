@@ -256,3 +256,9 @@ def test_salted_repairs_equal_plain_repairs(spark):
     a = lookup(orders, people, "customer_id", {"segment": "seg"})
     b = lookup(orders, people, "customer_id", {"segment": "seg"}, salt_hot=True, salts=4)
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_hot_keys_on_empty_and_null_input(spark):
+    from tillroll.operators.skew import hot_keys
+    assert hot_keys(spark.createDataFrame([], "k string"), "k") == []
+    assert hot_keys(spark.createDataFrame([(None,), (None,)], "k string"), "k") == []

@@ -10,16 +10,22 @@ every other key as before, and the large side is read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Non-NULL key values held by more than `min_share` of the rows (at most 1 / min_share)."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    """Non-NULL key values held by more than `min_share` of the non-NULL keys (at most 1 / min_share).
+
+    One job: the largest key counts are taken in order, and the total is
+    observed on the same pass over the counts.
+    """
+    seen = Observation()
+    counts = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+              .observe(seen, F.coalesce(F.sum("_n"), F.lit(0)).alias("total")))
     limit = int(1 / min_share)
     top = counts.orderBy(F.desc("_n")).limit(limit).collect()
-    total = df.agg(F.count(F.lit(1))).first()[0]
+    total = seen.get["total"]
     return [r[key] for r in top if r["_n"] > min_share * total]
 
 
