@@ -326,3 +326,29 @@ def test_clean_customers_legacy_rules(spark):
     legacy = sorted(r.customer_id for r in cleaners.clean_customers(t.customers, legacy=True).collect())
     assert default == ["A1", "N1", "N2", "N3", "V1"]
     assert legacy == ["A1", "A2", "N1"]
+
+
+def test_category_pairs_match_brute_force(spark):
+    from itertools import combinations
+    from tillroll.contract import CATEGORIES
+    cats = list(CATEGORIES)
+    prods = [{"product_id": f"P{i}", "product_name": "n", "category": (" " + cats[i % 7].lower()) if i % 4 == 0
+              else cats[i % 7], "subcategory": "s", "brand": "b", "unit_price": m(1), "stock_quantity": 1,
+              "is_active": 1} for i in range(14)] + [
+        {"product_id": "PX", "product_name": "n", "category": "Garden", "subcategory": "s", "brand": "b",
+         "unit_price": m(1), "stock_quantity": 1, "is_active": 1}]
+    orders = [order(f"O{k}", status="Completed" if k % 5 else "Cancelled") for k in range(40)]
+    lines = [line(f"L{k}-{j}", f"O{k}", 1, product=f"P{(k * 3 + j * 5) % 14}")
+             for k in range(40) for j in range(k % 4 + 1)] + [line("LX", "O1", 1, product="PX")]
+    t = build(spark, products=prods, order_headers=orders, order_items=lines)
+    got = {(r.category_a, r.category_b): r.orders_with_both
+           for r in products.category_pairs(t).collect()}
+    cat_of = {p["product_id"]: p["category"].strip().title() for p in prods}
+    per_order: dict[str, set] = {}
+    statuses = {o["order_id"]: o["order_status"] for o in orders}
+    for ln in lines:
+        if statuses[ln["order_id"]] == "Completed" and cat_of[ln["product_id"]] in cats:
+            per_order.setdefault(ln["order_id"], set()).add(cat_of[ln["product_id"]])
+    expected = {(a, b): sum(1 for s in per_order.values() if a in s and b in s)
+                for a, b in combinations(cats, 2)}
+    assert got == expected

@@ -84,6 +84,7 @@ category_profitability = _on_tables(products.category_profitability)
 product_return_rate = _on_tables(products.product_return_rate)
 category_price_summary = _on_tables(products.category_price_summary)
 return_reasons_by_category = _on_tables(products.return_reasons_by_category)
+category_pairs = _on_tables(products.category_pairs)
 
 # Quality assessment of raw tables
 table_overview = _on_tables(quality.table_overview)

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tillroll.contract import CATEGORIES
 from tillroll.functions.numeric import (div_half_up, money_avg, pct_half_up, ratio_at_most,
                                         ratio_below)
+from tillroll.functions.text import canonical
 from tillroll.functions.sqltext import half_up, money, pct
 from tillroll.operators.ranking import global_rank
 from tillroll.operators.skew import hot_keys, salted_join
@@ -423,3 +425,45 @@ SELECT category, reason, returned_lines, {money('refunds')} AS processed_refunds
          AS share_of_category_pct
 FROM c
 """
+
+
+def category_pairs(m: RetailTables) -> DataFrame:
+    """How often two product categories are bought in the same sales order.
+
+    Categories are matched to the domain ignoring case and surrounding space
+    (others are left out). Each order's categories become a bit mask in one
+    aggregate, and every pair of the closed category list is counted with a
+    conditional count over the orders, so no per-order pairs are produced.
+    Per pair: orders with both, their share of orders with any category,
+    confidence of b given a, and lift.
+    """
+    index = {c: i for i, c in enumerate(CATEGORIES)}
+    catalog = m.products.select("product_id", canonical("category", CATEGORIES).alias("category")) \
+        .filter(F.col("category").isNotNull())
+    bit = F.element_at(F.create_map(*[x for c, i in index.items()
+                                      for x in (F.lit(c), F.lit(1 << i).cast("bigint"))]),
+                       F.col("category"))
+    pairs = (sales_lines(m.order_headers, m.order_items).select("product_id", "order_id")
+             .distinct())
+    per_order = (salted_join(pairs, catalog, "product_id", spread_by="order_id",
+                             hot=hot_keys(m.order_items, "product_id"))
+                 .groupBy("order_id").agg(F.bit_or(bit).alias("mask")))
+    has = {c: (F.col("mask").bitwiseAND(F.lit(1 << i)) != 0) for c, i in index.items()}
+    combos = [(a, b) for i, a in enumerate(CATEGORIES) for b in CATEGORIES[i + 1:]]
+    counts = per_order.agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.count_if(has[c]).alias(f"n{index[c]}") for c in CATEGORIES],
+        *[F.count_if(has[a] & has[b]).alias(f"p{index[a]}_{index[b]}") for a, b in combos])
+    rows = counts.select("orders", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b"),
+                 F.col(f"p{index[a]}_{index[b]}").alias("orders_with_both"),
+                 F.col(f"n{index[a]}").alias("orders_with_a"),
+                 F.col(f"n{index[b]}").alias("orders_with_b"))
+        for a, b in combos])))
+    lift = (F.col("orders_with_both").cast(DoubleType()) * F.col("orders")
+            / (F.col("orders_with_a") * F.col("orders_with_b")))
+    return rows.select(
+        "category_a", "category_b", "orders_with_both",
+        pct_half_up("orders_with_both", "orders").alias("pct_of_orders"),
+        pct_half_up("orders_with_both", "orders_with_a").alias("confidence_b_given_a_pct"),
+        F.round(lift, 4).alias("lift")).orderBy(F.desc("orders_with_both"))
