@@ -16,14 +16,23 @@ from pyspark.sql.utils import AnalysisException
 COMMITS = "_commits"
 
 
+SCHEMA = "batch_id bigint, folder string"
+
+
+def start_log(spark: SparkSession, output_dir: str) -> None:
+    """Create an empty commit log under `output_dir` unless one exists."""
+    (spark.createDataFrame([], SCHEMA).coalesce(1).write.mode("ignore")
+     .json(os.path.join(output_dir, COMMITS, "b-start")))
+
+
 def commit(spark: SparkSession, output_dir: str, batch_id: int, folder: str) -> None:
-    record = spark.createDataFrame([(int(batch_id), folder)], "batch_id bigint, folder string")
+    record = spark.createDataFrame([(int(batch_id), folder)], SCHEMA)
     record.coalesce(1).write.json(os.path.join(output_dir, COMMITS, f"b-{batch_id}"))
 
 
 def _records(spark: SparkSession, output_dir: str):
     try:
-        return (spark.read.schema("batch_id bigint, folder string")
+        return (spark.read.schema(SCHEMA)
                 .json(os.path.join(output_dir, COMMITS, "*")).collect())
     except AnalysisException:
         return []

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from tillroll.contract import RAW_SCHEMAS
-from tillroll.streaming.commits import commit, committed_batches, latest_committed
+from tillroll.streaming.commits import commit, committed_batches, latest_committed, start_log
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,6 +48,7 @@ def start_daily_orders(spark: SparkSession, source_dir: str, output_dir: str,
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    start_log(spark, output_dir)
     reader = spark.readStream.schema(RAW_SCHEMAS["order_headers"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

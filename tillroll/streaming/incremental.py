@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.contract import RAW_SCHEMAS
-from tillroll.streaming.commits import commit, committed_batches
+from tillroll.streaming.commits import commit, committed_batches, start_log
 
 LOG = "log"
 SNAPSHOTS = "snapshots"
@@ -57,6 +57,8 @@ def start_incremental_load(spark: SparkSession, source_dir: str, target_dir: str
                            checkpoint_dir: str, files_per_batch: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Stream order header files from `source_dir` into the target; resumable from `checkpoint_dir`."""
+    start_log(spark, os.path.join(target_dir, LOG))
+    start_log(spark, os.path.join(target_dir, SNAPSHOTS))
     reader = spark.readStream.schema(RAW_SCHEMAS["order_headers"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
