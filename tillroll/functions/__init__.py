@@ -1,0 +1 @@
+"""Column expressions: exact decimal division and rounding, text cleaning, calendar helpers, SQL snippets for tests."""

@@ -1,0 +1 @@
+"""Sources and sinks: CSV exports, partitioned Parquet layout, catalog tables with post-load checks, JDBC."""
