@@ -51,6 +51,31 @@ def key_components(memberships: DataFrame, nodes: DataFrame, max_rounds: int = M
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
+def link_components(links: DataFrame) -> DataFrame:
+    """Connected components (node, component) of the nodes in `links` (a, b), by their smallest node.
+
+    Each round offers every node, and the node that it is labelled with, the smallest label
+    among its neighbours, then follows labels to their own labels. Distances to the smallest
+    node halve, so a chain of n nodes takes about log n rounds. Links with a null are left out.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")).where("a is not null and b is not null").distinct()
+    edges = materialize(both, "link-edges")
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
+    while True:
+        labels = materialize(labels, "link-labels")
+        seen = edges.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b") \
+            .groupBy("a").agg(F.min("offer").alias("offer")).withColumnRenamed("a", "node").join(labels, "node")
+        offers = seen.select(F.explode(F.array("node", "label")).alias("node"), "offer").groupBy("node").agg(F.min("offer").alias("offer"))
+        lower = labels.join(offers, "node").select("node", F.least("label", "offer").alias("label"), F.col("label").alias("before"))
+        lower = materialize(lower, "link-offers")
+        jumped = lower.join(lower.select(F.col("node").alias("label"), F.col("label").alias("further")), "label") \
+            .select("node", F.least("label", "further").alias("label"), "before")
+        jumped = materialize(jumped, "link-labels")
+        if jumped.where(F.col("label") < F.col("before")).isEmpty():
+            return jumped.select("node", F.col("label").alias("component"))
+        labels = jumped.select("node", "label")
+
+
 def ancestors(nodes: DataFrame, node: str, parent: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Every (node, ancestor, distance) of a parent-linked hierarchy, plus its cycle members.
 
