@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.bitfilter import hash_filter, may_hold
 from tillroll.llm.words import PUNCTUATION_AND_BLANKS, mix, slices, word_hashes
 from tillroll.session import materialize
 
@@ -21,8 +22,6 @@ from tillroll.session import materialize
 SEEDS = ("110100110011", "111010010111", "101101001101")
 #: A passage is copied if, of so many aligned words in a row, at least so many are equal.
 WINDOW_WORDS, EQUAL_WORDS = 13, 10
-#: Bits of the filter that keeps words of clean texts out of the join: 8 MB, whatever the input.
-FILTER_BITS = 26
 
 
 def _seed_hashes(words: np.ndarray, starts: np.ndarray, seed: str) -> tuple[np.ndarray, np.ndarray]:
@@ -41,11 +40,6 @@ def _seed_hashes(words: np.ndarray, starts: np.ndarray, seed: str) -> tuple[np.n
     return at, mix(rolled[at])
 
 
-def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter bits of each hash."""
-    return hashes >> np.uint64(64 - FILTER_BITS), hashes & np.uint64((1 << FILTER_BITS) - 1)
-
-
 def _test_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, 1):
@@ -66,18 +60,6 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["test_row", "test_words"])
 
 
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """A bit array with the two bits of every test hash set, put together in Spark."""
-    size = 1 << FILTER_BITS
-    bit = F.explode(F.array(F.shiftrightunsigned("seed_hash", 64 - FILTER_BITS),
-                            F.col("seed_hash").bitwiseAND(F.lit(size - 1))))
-    cells = seeds.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toArrow()
-    filled = np.zeros(size // 32, np.uint32)
-    filled[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().astype(np.uint32)
-    return filled
-
-
 def find_overlaps(documents: DataFrame, tests: DataFrame) -> DataFrame:
     """Pairs (doc_id, item_id, equal_words): texts that hold a passage of a test item.
 
@@ -89,14 +71,7 @@ def find_overlaps(documents: DataFrame, tests: DataFrame) -> DataFrame:
     numbered = materialize(tests.select(F.monotonically_increasing_id().alias("test_row"), "item_id", F.lower("text").alias("text")), "tests")
     seeds = materialize(numbered.select("test_row", "text").mapInArrow(
         _test_seeds, "test_row long, seed_hash long, test_at long"), "test-seeds")
-    bits = spark.sparkContext.broadcast(_filter(seeds))
-
-    def passes(hashes: np.ndarray) -> np.ndarray:
-        high, low = _bits(hashes)
-        found = np.ones(len(hashes), bool)
-        for bit in (high, low):
-            found &= (bits.value[(bit >> np.uint64(5)).astype(np.int64)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 == 1
-        return found
+    known = spark.sparkContext.broadcast(hash_filter(seeds, "seed_hash"))
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stretches of words around possible hits, with the hits in them."""
@@ -104,7 +79,7 @@ def find_overlaps(documents: DataFrame, tests: DataFrame) -> DataFrame:
             for part in slices(batch, 1):
                 words, starts = word_hashes(part.column(1), PUNCTUATION_AND_BLANKS)
                 hits = [(at[keep], hashes[keep]) for at, hashes in (_seed_hashes(words, starts, s) for s in SEEDS)
-                        for keep in [passes(hashes)]]
+                        for keep in [may_hold(known.value, hashes)]]
                 at, hashes = (np.concatenate(x) for x in zip(*hits))
                 if not len(at):
                     continue
