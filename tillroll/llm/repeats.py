@@ -91,69 +91,71 @@ def _merged(rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return rows[first], begin[first], reach[np.append(first[1:], len(rows)) - 1]
 
 
-#: Rows with a `context` are kinds of surroundings of an anchor; those with a `begin` alone are repeated stretches.
-_FOUND = "doc long, begin long, end long, kind long, anchor long, n long, context binary, at int, low int, high int"
+class _Kinds:
+    """The kinds of surroundings of possibly repeated anchors in some texts, each kind once."""
+
+    def __init__(self, texts: pa.Array, anchors: np.ndarray):
+        data, self.starts = text_bytes(texts)
+        self.hashes = _Hashes(data)
+        text, anchor, first, last = _anchors(self.hashes, self.starts)
+        keys = self.hashes.of(anchor, anchor + ANCHOR)
+        keep = np.flatnonzero(may_hold(anchors, keys))
+        text, anchor, first, last, keys = (x[keep] for x in (text, anchor, first, last, keys))
+        begin = np.maximum(anchor - SPREAD + 1, self.starts[text])
+        end = np.minimum(anchor + WINDOW, self.starts[text + 1])
+        self.kind, one, which, self.counts = np.unique(
+            self.hashes.of(begin, end, (anchor - begin) << 12 | (end - begin)),
+            return_index=True, return_inverse=True, return_counts=True)
+        here = np.flatnonzero(self.counts[which] > 1)
+        self.repeated = _merged(text[here], begin[here], end[here])
+        self.text, self.anchor, self.first, self.last, self.keys, self.begin, self.end = (
+            x[one] for x in (text, anchor, first, last, keys, begin, end))
+
+    def take(self, keep: np.ndarray) -> tuple[np.ndarray, ...]:
+        return tuple(x[keep] for x in (self.kind, self.anchor, self.first, self.last, self.begin))
+
+    def neighbours(self, kind, anchor, first, last, begin, step: int) -> tuple[np.ndarray, ...]:
+        """The windows first..last of each kind in sets of `step`, cut at equal offsets from the anchor.
+
+        Per set: the row of its kind, an id, its first and last window, the hash of all bytes
+        that it spans, and the hash of the bytes which all its windows have.
+        """
+        least, most = (anchor - last) // step, (anchor - first) // step
+        sizes = most - least + 1
+        row = np.repeat(np.arange(len(kind)), sizes)
+        k = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + least[row]
+        at = anchor[row]
+        low, high = np.maximum(at - (k + 1) * step + 1, first[row]), np.minimum(at - k * step, last[row])
+        spans = self.hashes.of(low, high + WINDOW, (at - low) << 12 | (at - high))
+        common = self.hashes.of(at - k * step, at - k * step + WINDOW - step + 1, k)
+        return row, mix(kind[row] ^ k.astype(np.uint64)), low, high, spans, common
 
 
-_NAMES = [field.split()[0] for field in _FOUND.split(", ")]
+def _merged(rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches of one row that touch or overlap, as one."""
+    order = np.lexsort((begin, rows))
+    rows, begin, end = rows[order], begin[order], end[order]
+    if not len(rows):
+        return rows, begin, end
+    reach = np.maximum.accumulate(end + rows * (1 << 40)) - rows * (1 << 40)
+    new = np.concatenate([[True], (rows[1:] != rows[:-1]) | (begin[1:] > reach[:-1])])
+    first = np.flatnonzero(new)
+    return rows[first], begin[first], reach[np.append(first[1:], len(rows)) - 1]
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
-    """The surroundings of anchors that may be repeated; what repeats within a part is settled at once."""
-    for batch in batches:
-        for part in slices(batch, 1):
-            data, starts = text_bytes(part.column(1))
-            hashes = _Hashes(data)
-            text, anchor, first, last = _anchors(hashes, starts)
-            keys = hashes.of(anchor, anchor + ANCHOR)
-            keep = np.flatnonzero(may_hold(known.value, keys))
-            text, anchor, first, last, keys = (x[keep] for x in (text, anchor, first, last, keys))
-            begin = np.maximum(anchor - SPREAD + 1, starts[text])
-            end = np.minimum(anchor + WINDOW, starts[text + 1])
-            kinds, one, which, counts = np.unique(hashes.of(begin, end, (anchor - begin) << 12 | (end - begin)),
-                                                  return_index=True, return_inverse=True, return_counts=True)
-            single = counts == 1
-            docs = part.column(0).to_numpy()
-            local = np.flatnonzero(~single[which])
-            rows, a, b = _merged(text[local], begin[local], end[local])
-            nothing = pa.nulls(len(rows), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[rows]), pa.array(a - starts[rows]), pa.array(b - starts[rows]), nothing, nothing, nothing,
-                 pa.nulls(len(rows), pa.binary()), *[pa.nulls(len(rows), pa.int32())] * 3], names=_NAMES)
-            t, a, b = text[one], begin[one], end[one]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[t]), pa.array(a - starts[t]), pa.array(b - starts[t]), pa.array(kinds.view(np.int64)),
-                 pa.array(keys[one].view(np.int64)), pa.array(counts), pa.array([data[x:y].tobytes() for x, y in zip(a, b)], pa.binary()),
-                 *(pa.array(x, pa.int32()) for x in (anchor[one] - a, first[one] - a, last[one] - a))], names=_NAMES)
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
-    """Cut the windows low..high of each context into sets of `step`, at equal offsets from the anchor."""
-    for batch in batches:
-        data, starts = text_bytes(batch.column("context"))
-        hashes = _Hashes(data)
-        at, low, high = (batch.column(c).to_numpy().astype(np.int64) for c in ("at", "low", "high"))
-        # A window starts `at` - offset into its context; sets hold the offsets k * step .. (k + 1) * step - 1.
-        least, most = (at - high) // step, (at - low) // step
-        row = np.repeat(np.arange(len(at)), most - least + 1)
-        k = np.arange(len(row)) - np.repeat(np.cumsum(most - least + 1) - (most - least + 1), most - least + 1) + least[row]
-        first = np.maximum(at[row] - (k + 1) * step + 1, low[row])
-        last = np.minimum(at[row] - k * step, high[row])
-        begin, mark = starts[row], (at[row] - first) << 12 | (at[row] - last)
-        spans = hashes.of(begin + first, begin + last + WINDOW, mark)
-        shared = begin + at[row] - k * step  # the bytes that all windows of a set have, whatever its ends
-        common = hashes.of(shared, shared + WINDOW - step + 1, k)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("kind").take(pa.array(row)), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
-             pa.array(spans.view(np.int64)), pa.array(common.view(np.int64))], names=["kind", "low", "high", "spans", "common"])
-
-
-def _settle(contexts: DataFrame, step: int, name: str) -> DataFrame:
-    """Sets of windows with how many kinds of context have the same bytes there."""
-    sets = materialize(contexts.select("kind", "context", "at", "low", "high").mapInArrow(
-        lambda batches: _neighbours(batches, step), "kind long, low int, high int, spans long, common long"), name)
+def _batch(**columns: np.ndarray | None) -> pa.RecordBatch:
+    """Columns of longs; hashes keep their bits, and None is a column of nulls."""
+    size = next(len(x) for x in columns.values() if x is not None)
+    return pa.RecordBatch.from_arrays([
+        pa.nulls(size, pa.int64()) if x is None else pa.array(x.view(np.int64) if x.dtype == np.uint64 else x, pa.int64())
+        for x in columns.values()], names=list(columns))
+
+
+def _settled(sets: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+    """The wanted sets of windows, each once, with how many of them span the same bytes."""
+    sets = materialize(sets.join(wanted.select(key), key, "left_semi").dropDuplicates(["set_id", "low"]), name)
     counts = materialize(sets.groupBy("spans").agg(F.count("*").alias("n")), name + "-counts")
-    return materialize(sets.join(counts, "spans"), name + "-counted")
+    return materialize(sets.join(counts, "spans").drop("spans"), name + "-counted")
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
@@ -162,27 +164,63 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     A window is repeated if its 400 bytes also start anywhere else, in the same text or another.
     Stretches of one text may overlap. Texts under 400 bytes, null ones included, have none.
     """
+    context = texts.sparkSession.sparkContext
     counts = texts.select("text").mapInArrow(_anchor_counts, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    known = texts.sparkSession.sparkContext.broadcast(hash_filter(counts.where("n > 1").select("anchor"), "anchor"))
-    found = materialize(texts.select("doc", "text").mapInArrow(lambda batches: _contexts(batches, known), _FOUND), "contexts")
-    local = found.where("kind is null").select("doc", "begin", "end")
+    anchors = context.broadcast(hash_filter(counts.where("n > 1").select("anchor"), "anchor"))
 
-    kinds = found.where("kind is not null")
-    totals = materialize(kinds.groupBy("kind", "anchor").agg(F.sum("n").alias("total")), "kinds")
-    places = materialize(kinds.select("doc", "begin", "end", "kind").join(totals.select("kind", "total"), "kind"), "places")
+    def kinds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All kinds, and apart from them the stretches that are repeated within a part already."""
+        for batch in batches:
+            for part in slices(batch, 1):
+                kinds, docs = _Kinds(part.column(1), anchors.value), part.column(0).to_numpy()
+                text, begin, end = kinds.repeated
+                yield _batch(doc=docs[text], begin=begin - kinds.starts[text], end=end - kinds.starts[text], kind=None, anchor=None, n=None)
+                start = kinds.starts[kinds.text]
+                yield _batch(doc=docs[kinds.text], begin=kinds.begin - start, end=kinds.end - start,
+                             kind=kinds.kind, anchor=kinds.keys, n=kinds.counts)
+
+    found = materialize(texts.select("doc", "text").mapInArrow(
+        kinds_of, "doc long, begin long, end long, kind long, anchor long, n long"), "kinds")
+    local = found.where("kind is null").select("doc", "begin", "end")
+    totals = materialize(found.where("kind is not null").groupBy("kind", "anchor").agg(F.sum("n").alias("total")), "totals")
+    places = materialize(found.select("doc", "begin", "end", "kind").join(totals.select("kind", "total"), "kind"), "places")
     alike = places.where("total > 1").select("doc", "begin", "end")
     singles = places.where("total = 1").select("kind", "doc", F.col("begin").alias("start"))
 
     open_anchors = materialize(totals.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("total").alias("least"))
                                .where("kinds > 1 and least = 1").select("anchor"), "open-anchors")
-    contexts = materialize(kinds.select("anchor", "kind", "context", "at", "low", "high").join(open_anchors, "anchor")
-                           .dropDuplicates(["kind"]), "open-contexts")
-    coarse = _settle(contexts, STEP, "coarse")
-    open_sets = materialize(coarse.groupBy("common").agg(F.count("*").alias("sets"), F.min("n").alias("least"))
-                            .where("sets > 1 and least = 1").select("common"), "open-sets")
-    narrowed = coarse.join(open_sets, "common").select("kind", "low", "high") \
-        .join(contexts.select("kind", "context", "at"), "kind")
-    fine = _settle(narrowed, 1, "fine")
+    open_kinds = materialize(totals.join(open_anchors, "anchor").select("kind"), "open-kinds")
+    some_kinds = context.broadcast(hash_filter(open_kinds, "kind"))
+
+    def coarse_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0):
+                kinds = _Kinds(part.column(0), anchors.value)
+                own = kinds.take(may_hold(some_kinds.value, kinds.kind))
+                row, set_id, low, high, spans, common = kinds.neighbours(*own, STEP)
+                yield _batch(kind=own[0][row], set_id=set_id, low=low - own[4][row], high=high - own[4][row], spans=spans, common=common)
+
+    coarse = _settled(texts.select("text").mapInArrow(
+        coarse_sets, "kind long, set_id long, low long, high long, spans long, common long"), open_kinds, "kind", "coarse")
+    shared = materialize(coarse.groupBy("common").agg(F.count("*").alias("sets"), F.min("n").alias("least"))
+                         .where("sets > 1 and least = 1").select("common"), "shared")
+    open_sets = materialize(coarse.join(shared, "common").select("set_id"), "open-sets")
+    some_sets = context.broadcast(hash_filter(open_sets, "set_id"))
+
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0):
+                kinds = _Kinds(part.column(0), anchors.value)
+                kind, anchor, _, _, begin = own = kinds.take(may_hold(some_kinds.value, kinds.kind))
+                row, set_id, low, high, _, _ = kinds.neighbours(*own, STEP)
+                keep = np.flatnonzero(may_hold(some_sets.value, set_id))
+                row, set_id, low, high = row[keep], set_id[keep], low[keep], high[keep]
+                window, _, at, _, spans, _ = kinds.neighbours(kind[row], anchor[row], low, high, begin[row], 1)
+                at = at - begin[row][window]
+                yield _batch(kind=kind[row][window], set_id=set_id[window], low=at, high=at, spans=spans)
+
+    fine = _settled(texts.select("text").mapInArrow(
+        single_windows, "kind long, set_id long, low long, high long, spans long"), open_sets, "set_id", "fine")
     repeated = coarse.where("n > 1").select("kind", "low", "high").union(fine.where("n > 1").select("kind", "low", "high"))
     partly = repeated.join(singles, "kind").select(
         "doc", (F.col("start") + F.col("low")).alias("begin"), (F.col("start") + F.col("high") + WINDOW).alias("end"))
