@@ -27,7 +27,7 @@ PERCENT = 75
 #: Slots in which shingles are counted to tell frequent ones; each task reports its fullest.
 SLOT_BITS, REPORTED_SLOTS = 20, 4096
 #: One value per order; it decides the order of equally frequent shingles.
-ORDERS = (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)
+ORDERS = (0x243F6A8885A308D3, 0x13198A2E03707344)
 #: How often large groups are linked to one of their members before pairs are formed.
 PIVOT_ROUNDS = 2
 
@@ -70,23 +70,39 @@ def _prefix(shingles: np.ndarray, frequency: np.ndarray, order: int) -> np.ndarr
     return np.partition(ranked, length - 1)[:length] if len(ranked) else ranked
 
 
+def _least_shared(shingles: np.ndarray, frequency: np.ndarray) -> int:
+    """How many of a text's first shingles are also first ones elsewhere, if it is linked to any text.
+
+    At most a quarter of its shingles is missing from the other text. Among those not frequent,
+    the first ones are a sample drawn by hash, so their number is close to its mean: eight standard
+    deviations below it lie fewer than one in 10**14 linked texts. Small sets need just one.
+    """
+    n, rare = len(shingles), int((frequency[_slot(shingles)] == 0).sum())
+    missing = n - -(-PERCENT * n // 100)
+    length = missing + 1
+    if rare <= length:
+        return 1
+    mean = length * (1 - missing / rare) * 4 * rare / (3 * rare + n)  # the other text may be a third larger
+    return max(1, int(mean - 8 * (length / 3) ** 0.5))
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(values))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that agree under all orders and are similar enough."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("n", "prefixes", "shingles")])
-
+    """The pairs (a, b) that pass all filters, the cheapest first, and are similar enough."""
+    def look_up(found: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            found = found.join(sets.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return found
+
+    sized = look_up(pairs, "n").where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+    agreed = look_up(sized, "firsts", "needed").where(
+        F.size(F.array_intersect("firsts_a", "firsts_b")) >= F.greatest("needed_a", "needed_b")).select("a", "b", "n_a", "n_b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    agree = F.arrays_overlap(F.get("prefixes_a", F.lit(0)), F.get("prefixes_b", F.lit(0)))
-    for k in range(1, len(ORDERS) - 1):
-        agree = agree & F.arrays_overlap(F.get("prefixes_a", F.lit(k)), F.get("prefixes_b", F.lit(k)))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & agree
-    ).where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return look_up(agreed, "shingles").where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def group_similar(documents: DataFrame) -> DataFrame:
@@ -112,12 +128,13 @@ def group_similar(documents: DataFrame) -> DataFrame:
                 new = [s is not None and s not in met and not met.add(s) for s in ids]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                    _lists([_prefix(s, frequency.value, ORDERS[0]) if own else s[:0] for s, own in zip(sets, new)])],
-                    names=["doc_id", "n_shingles", "set_id", "prefix"])
+                    _lists([_prefix(s, frequency.value, ORDERS[0]) if own else s[:0] for s, own in zip(sets, new)]),
+                    pa.array([_least_shared(s, frequency.value) if own else 0 for s, own in zip(sets, new)], pa.int64())],
+                    names=["doc_id", "n_shingles", "set_id", "prefix", "needed"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     described = materialize(documents.select("doc_id", "text").mapInArrow(
-        prefixes, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>"), "prefixes")
+        prefixes, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>, needed long"), "prefixes")
     shared = materialize(
         described.select("set_id", F.explode("prefix").alias("first")).groupBy("first")
         .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("first"), "shared")
@@ -134,7 +151,7 @@ def group_similar(documents: DataFrame) -> DataFrame:
 
 
 def _members(described: DataFrame, shared: DataFrame) -> DataFrame:
-    """Which sets hold which shared first shingles: (first, set_id), each once."""
+    """Which sets hold which shared first shingles, (first, set_id), if they hold as many as a link takes."""
     # The upper six bits hold the frequency; only the others are spread evenly.
     known = described.sparkSession.sparkContext.broadcast(hash_filter(shared.select(F.shiftleft("first", 6).alias("h")), "h"))
 
@@ -148,11 +165,15 @@ def _members(described: DataFrame, shared: DataFrame) -> DataFrame:
                                              names=["set_id", "first"])
 
     held = described.where("size(prefix) > 0").select("set_id", "prefix").mapInArrow(reduce, "set_id long, first long")
-    return materialize(held.join(shared, "first").select("first", "set_id").distinct(), "members")
+    held = materialize(held.join(shared, "first").select("first", "set_id").distinct(), "held")
+    needed = described.where("needed > 0").groupBy("set_id").agg(F.max("needed").alias("needed"))
+    enough = materialize(held.groupBy("set_id").agg(F.count("*").alias("n")).join(needed, "set_id")
+                         .where("n >= needed").select("set_id"), "enough")
+    return materialize(held.join(enough, "set_id"), "members")
 
 
 def _candidate_sets(texts: DataFrame, members: DataFrame, frequency) -> DataFrame:
-    """The shingles of every set among the members, and their first ones under the other orders."""
+    """The shingles of every set among the members, and its first ones under the other order."""
     wanted = members.select("set_id").distinct()
     known = texts.sparkSession.sparkContext.broadcast(hash_filter(wanted, "set_id"))
 
@@ -164,13 +185,13 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, frequency) -> DataFram
                 ids = np.array([_signature(s) for s in sets], np.int64)
                 keep = [i for i in np.flatnonzero(may_hold(known.value, ids.view(np.uint64)))
                         if ids[i] not in met and not met.add(ids[i])]
-                firsts = [_prefix(sets[i], frequency.value, order) for i in keep for order in ORDERS[1:]]
-                nested = pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1) * (len(ORDERS) - 1), pa.int32()), _lists(firsts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[keep]), pa.array([len(sets[i]) for i in keep], pa.int64()), nested, _lists([sets[i] for i in keep])],
-                    names=["set_id", "n", "prefixes", "shingles"])
+                    [pa.array(ids[keep]), pa.array([len(sets[i]) for i in keep], pa.int64()),
+                     pa.array([_least_shared(sets[i], frequency.value) for i in keep], pa.int64()),
+                     _lists([_prefix(sets[i], frequency.value, ORDERS[1]) for i in keep]), _lists([sets[i] for i in keep])],
+                    names=["set_id", "n", "needed", "firsts", "shingles"])
 
-    found = texts.mapInArrow(collect, "set_id long, n long, prefixes array<array<long>>, shingles array<long>")
+    found = texts.mapInArrow(collect, "set_id long, n long, needed long, firsts array<long>, shingles array<long>")
     return materialize(found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
 
