@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import build, d, m, order
+from tests.tables import build, line, d, m, order
 from tillroll.contract import RAW_SCHEMAS
 from tillroll.operators.defects import inject_duplicates, inject_nulls, inject_reregistrations
 from tillroll.operators.ranking import global_rank
@@ -34,7 +34,7 @@ def test_ranged_rank_equals_single_task_rank(spark):
     df = spark.createDataFrame(rows, "k string, v decimal(20,2)")
     single = global_rank(df, "v", "k", "r", running_col="run", total_col="tot")
     ranged = global_rank(df, "v", "k", "r", running_col="run", total_col="tot",
-                         single_task_rows=0, ranges=7)
+                         ranges=7)
     cols = ["k", "v", "r", "run", "tot"]
     assert sorted(map(tuple, single.select(cols).collect())) == \
         sorted(map(tuple, ranged.select(cols).collect()))
@@ -205,6 +205,42 @@ def test_anomalies_flag_a_planted_spike(spark):
     assert flagged == [spike]
 
 
+def test_anomalies_after_equal_weeks_and_in_an_outage_month(spark):
+    # A shop that sells for 100 every day, but for one day of 90,000 and a month almost without sales.
+    start = dt.date(2024, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(150)]
+    open_days = [d for d in days if d.month != 4 or d.day == 10]
+    spike = dt.date(2024, 3, 15)
+    t = build(spark, order_headers=[order(f"O{d}", date=d.isoformat()) for d in open_days],
+              order_items=[line(f"I{d}", f"O{d}", 90000 if d == spike else 100) for d in open_days])
+    rows = {r.order_date: r for r in forecast.daily_revenue_anomalies(t).collect()}
+    assert rows[spike].direction == "spike"
+    assert rows[dt.date(2024, 4, 10)].gross_revenue == 100 and not rows[dt.date(2024, 4, 10)].is_anomaly
+    assert rows[dt.date(2024, 4, 2)].gross_revenue == 0 and rows[dt.date(2024, 4, 2)].direction == "drop"
+
+
+def test_business_key_dedup_prefers_a_known_date(spark):
+    from tillroll.operators.steps import dedup_business_key
+    rows = [(1, "a", None), (2, "a", dt.date(2024, 1, 2)), (3, "a", dt.date(2024, 1, 1)), (4, None, None)]
+    df = spark.createDataFrame(rows, "id int, k string, day date")
+    assert {r.id for r in dedup_business_key(df, "k", [F.col("day")], "id").collect()} == {3, 4}
+
+
+def test_imputed_cost_is_rounded_once(spark):
+    from tillroll.operators.cleaning import impute_by_group_ratio
+    rows = [("a", m("100.01"), m("50.00")), ("a", m("0.01"), None)]
+    df = spark.createDataFrame(rows, "g string, price decimal(10,2), cost decimal(10,2)")
+    assert {r.price: r.cost for r in impute_by_group_ratio(df, "cost", "price", "g").collect()}[m("0.01")] == 0
+
+
+def test_half_written_commit_record_is_replaced(spark, tmp_path):
+    from tillroll.streaming.commits import commit, committed_batches, start_log
+    start_log(spark, str(tmp_path))
+    (tmp_path / "_commits" / "b-3" / "_temporary").mkdir(parents=True)
+    commit(spark, str(tmp_path), 3, "three")
+    assert committed_batches(spark, str(tmp_path)) == {3: "three"}
+
+
 def test_exact_median_paths_agree_with_python(spark):
     import statistics
     from tillroll.operators.profiling import exact_median, numeric_profile
@@ -215,7 +251,7 @@ def test_exact_median_paths_agree_with_python(spark):
         expected = float(statistics.median([v for v in values if v is not None]))
         assert numeric_profile(df, "t", ["x"]).first().median_value == expected
         assert numeric_profile(df, "t", ["x"], one_task_limit=0).first().median_value == expected
-        assert exact_median(df, "x", single_task_rows=0).first().median_value == expected
+        assert exact_median(df, "x", ranges=5).first().median_value == expected
 
 
 def test_salted_join_equals_plain_join(spark):

@@ -230,19 +230,19 @@ def inject_reregistrations(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean all seven tables in dependency order, write them, and report rows written per table."""
     out = scratch_path(spark, "clean-all")
-    return cleaners.clean_all(RetailTables.load(spark, base_dir), out)
+    return cleaners.clean_all(RetailTables.load(spark, base_dir), out, mode="overwrite")
 
 
 def write_clean_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the seven tables as CSV folders and report rows written per table."""
     out = scratch_path(spark, "csv-export")
-    return csv.write_clean_csv(spark, dict(RetailTables.load(spark, base_dir).items()), out)
+    return csv.write_clean_csv(spark, dict(RetailTables.load(spark, base_dir).items()), out, mode="overwrite")
 
 
 def write_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lay out order headers by order year and month, sorted by order_id; returns the rows read back."""
     out = scratch_path(spark, "orders-by-month")
-    return layout.write_partitioned(RetailTables.load(spark, base_dir).order_headers, out)
+    return layout.write_partitioned(RetailTables.load(spark, base_dir).order_headers, out, mode="overwrite")
 
 
 def load_and_check(spark: SparkSession, base_dir: str) -> DataFrame:

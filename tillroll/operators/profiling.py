@@ -173,7 +173,7 @@ def reference_counts(child: DataFrame, column: str, parent: DataFrame, parent_co
 MEDIAN_IN_ONE_TASK_LIMIT = 1_000_000
 
 
-def exact_median(df: DataFrame, column: str, single_task_rows: int | None = None) -> DataFrame:
+def exact_median(df: DataFrame, column: str, ranges: int | None = None) -> DataFrame:
     """One row: the exact median of a column's non-NULL values (mean of the two middle ones).
 
     Values are reduced to (value, count) pairs, ordered and counted
@@ -182,9 +182,8 @@ def exact_median(df: DataFrame, column: str, single_task_rows: int | None = None
     """
     values = df.select(F.col(column).cast(DoubleType()).alias("v")).filter(F.col("v").isNotNull())
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).withColumn("neg", -F.col("v"))
-    extra = {} if single_task_rows is None else {"single_task_rows": single_task_rows, "ranges": 5}
     ranked = global_rank(counts, "neg", "v", "_r", running_col="cum", total_col="total", weight="n",
-                         **extra)
+                         ranges=ranges)
     lower = F.floor((F.col("total") + 1) / 2)
     upper = F.floor(F.col("total") / 2) + 1
     before = F.col("cum") - F.col("n")

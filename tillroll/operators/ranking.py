@@ -1,14 +1,10 @@
 """Ranks and running totals over a whole table, in one global order.
 
-A window without a partition sorts every row in a single task, which is fine
-for a few million rows and hopeless for billions. `global_rank` first
-writes its input once to the shared work folder and counts it. Up to
-`single_task_rows` rows it uses the plain window. Beyond that it
-range-partitions the rows on the ordering (ties broken by a unique column, so
-a large group of equal values can still be split), ranks and sums inside each
-range with windows, and adds per-range offsets. The offsets come from one
-summary row per range, so what reaches the driver and what is broadcast is
-bounded by the number of ranges, not by the data.
+A window without a partition sorts every row in a single task. `global_rank` instead
+range-partitions the rows on the ordering (ties broken by a unique column, so a large group
+of equal values can still be split), ranks and sums inside each range with windows, and adds
+per-range offsets. The offsets come from one summary row per range, so what reaches the
+driver and what is broadcast is bounded by the number of ranges, not by the data.
 """
 
 from __future__ import annotations
@@ -21,13 +17,10 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, S
 
 from tillroll.session import materialize
 
-SINGLE_TASK_ROWS = 2_000_000
-
 
 def global_rank(df: DataFrame, value: str, tie: str, rank_col: str,
                 running_col: str | None = None, total_col: str | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS, ranges: int | None = None,
-                weight: str | None = None) -> DataFrame:
+                ranges: int | None = None, weight: str | None = None) -> DataFrame:
     """Add `rank_col` (rank by `value` descending, with gaps) and optional totals.
 
     `running_col` sums `weight` (by default `value` itself) in the order
@@ -36,20 +29,8 @@ def global_rank(df: DataFrame, value: str, tie: str, rank_col: str,
     with each other; a NULL weight adds nothing. `tie` must be unique.
     """
     weight = weight or value
-    spark = df.sparkSession
     base = materialize(df, "rank-input")
     order = [F.col(value).desc_nulls_last(), F.col(tie).asc()]
-    if base.count() <= single_task_rows:
-        w = Window.orderBy(*order)
-        out = base.withColumn(rank_col, F.rank().over(
-            Window.orderBy(F.col(value).desc_nulls_last())).cast("int"))
-        if running_col:
-            out = out.withColumn(running_col, F.sum(weight).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        if total_col:
-            out = out.withColumn(total_col, F.sum(weight).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        return out
     nulls = base.filter(F.col(value).isNull())
     ranked, non_null, total = _ranged_rank(base.filter(F.col(value).isNotNull()), value, tie,
                                            rank_col, running_col, order, ranges, weight)

@@ -30,8 +30,12 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 
 
 def dedup_business_key(df: DataFrame, key: str, order_by: Sequence[Column], row_id: str) -> DataFrame:
-    """Keep the first row per non-NULL `key` by `order_by` then `row_id`; NULL keys all stay."""
-    return first_per_key(df, key, order_by, row_id).filter(F.col("_first")).drop("_first")
+    """Keep the first row per non-NULL `key` by `order_by` then `row_id`; NULL keys all stay.
+
+    NULLs in `order_by` come last, so a row with a date beats one without.
+    """
+    nulls_last = [part for column in order_by for part in (column.isNull(), column)]
+    return first_per_key(df, key, nulls_last, row_id).filter(F.col("_first")).drop("_first")
 
 
 def dedup_keep_first(df: DataFrame, key: str, ordinal: str) -> DataFrame:

@@ -7,40 +7,36 @@ and windows that are bounded by the calendar, so nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start, months_between_starts
 from tillroll.plans.sales import MONEY, sales_orders
+from tillroll.plans.validation import AS_OF, DATA_START
 from tillroll.tables import RetailTables
 
 Z_95 = 1.96
 
 
-def _monthly_history(m: RetailTables, min_share: float) -> DataFrame:
-    """Revenue and orders per month, leaving out months with a sliver of the busiest month's orders.
-
-    Such months hold only stray dates (mistyped years, test orders), which
-    would otherwise bend the trend and stretch the calendar.
-    """
-    monthly = (sales_orders(m.order_headers, m.order_items, dated=True)
-               .groupBy(month_start("order_date").alias("month"))
-               .agg(F.sum("revenue").cast("double").alias("revenue"),
-                    F.count(F.lit(1)).alias("orders")))
-    everything = Window.partitionBy()
-    return (monthly.withColumn("_busiest", F.max("orders").over(everything))
-            .filter(F.col("orders") >= F.col("_busiest") * min_share).drop("_busiest"))
+def _sales_in(m: RetailTables, start: dt.date, as_of: dt.date) -> DataFrame:
+    """Dated sales orders of the period; dates outside it are mistyped or made for tests."""
+    return sales_orders(m.order_headers, m.order_items, dated=True) \
+        .filter(F.col("order_date").between(F.lit(start), F.lit(as_of)))
 
 
-def monthly_revenue_forecast(m: RetailTables, horizon: int = 6, min_share: float = 0.05) -> DataFrame:
+def monthly_revenue_forecast(m: RetailTables, horizon: int = 6,
+                             start: dt.date = DATA_START, as_of: dt.date = AS_OF) -> DataFrame:
     """Gross revenue for the next `horizon` months with 95% intervals.
 
     Model: a linear trend over the month index times a seasonal index per
     calendar month (the mean ratio of actual to trend for that month), with
-    intervals from the spread of the fitted residuals. Months with fewer than
-    `min_share` of the busiest month's orders (stray dates) are left out.
+    intervals from the spread of the fitted residuals. All months
+    with sales from `start` to `as_of` count.
     """
-    hist = _monthly_history(m, min_share)
+    hist = _sales_in(m, start, as_of).groupBy(month_start("order_date").alias("month")) \
+        .agg(F.sum("revenue").cast("double").alias("revenue"))
     everything = Window.partitionBy()
     t = months_between_starts("month", F.min("month").over(everything)).cast("double")
     hist = hist.withColumn("t", t)
@@ -74,33 +70,36 @@ def monthly_revenue_forecast(m: RetailTables, horizon: int = 6, min_share: float
 
 
 def daily_revenue_anomalies(m: RetailTables, weeks: int = 8, min_weeks: int = 4,
-                            threshold: float = 3.0, min_share: float = 0.05) -> DataFrame:
+                            threshold: float = 3.0,
+                            start: dt.date = DATA_START, as_of: dt.date = AS_OF) -> DataFrame:
     """Days whose revenue departs from the same weekday's recent level, with a score.
 
-    Expected revenue is the mean of the same weekday over the previous
-    `weeks` weeks (so the weekly pattern and slow seasonal drift are both
-    learned); the score is the deviation in standard deviations of those
-    weeks. A day is an anomaly when |score| exceeds `threshold` and at least
-    `min_weeks` earlier weeks are known. Days without sales count as 0. The
-    calendar spans the months trading normally (see `_monthly_history`).
+    Expected revenue is the mean of the same weekday over the previous `weeks` weeks, times how
+    that weekday moved at the same time of the year before, once that year is known. The score is
+    the deviation in standard deviations of those weeks, taken as 5% of the expected revenue at
+    least, so a departure from a perfectly even past is seen too. A day is an anomaly when |score|
+    exceeds `threshold` and at least `min_weeks` earlier weeks are known. Days without sales count
+    as 0. The calendar runs from the first to the last sale between `start` and `as_of`.
     """
-    months = _monthly_history(m, min_share).select("month")
-    daily = (sales_orders(m.order_headers, m.order_items, dated=True)
-             .withColumn("month", month_start("order_date"))
-             .join(months, "month", "left_semi")
-             .groupBy("order_date").agg(F.sum("revenue").cast(MONEY).alias("gross_revenue")))
+    daily = _sales_in(m, start, as_of).groupBy("order_date").agg(F.sum("revenue").cast(MONEY).alias("gross_revenue"))
     calendar = (daily.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
                 .filter(F.col("first").isNotNull())
                 .select(F.explode(F.sequence("first", "last")).alias("order_date")))
     filled = (calendar.join(daily, "order_date", "left")
               .withColumn("gross_revenue", F.coalesce("gross_revenue", F.lit(0).cast(MONEY)))
               .withColumn("weekday", F.date_format("order_date", "E")))
-    w = (Window.partitionBy("weekday").orderBy("order_date").rowsBetween(-weeks, -1))
+    weekday = Window.partitionBy("weekday").orderBy("order_date")
+    w = weekday.rowsBetween(-weeks, -1)
     rev = F.col("gross_revenue").cast("double")
-    scored = (filled.withColumn("expected_revenue", F.avg(rev).over(w))
-              .withColumn("_spread", F.stddev_samp(rev).over(w))
+    # The same weekday around this week of last year, against the weeks before that.
+    then = F.avg(rev).over(weekday.rowsBetween(-54, -50))
+    before = F.when(F.count(rev).over(weekday.rowsBetween(-52 - weeks, -53)) == weeks,
+                    F.avg(rev).over(weekday.rowsBetween(-52 - weeks, -53)))
+    season = F.coalesce(then / F.nullif(before, F.lit(0.0)), F.lit(1.0))
+    scored = (filled.withColumn("expected_revenue", F.avg(rev).over(w) * season)
+              .withColumn("_spread", F.greatest(F.stddev_samp(rev).over(w), F.abs("expected_revenue") * 0.05, F.lit(0.01)))
               .withColumn("_history", F.count(rev).over(w)))
-    z = (rev - F.col("expected_revenue")) / F.nullif(F.col("_spread"), F.lit(0.0))
+    z = (rev - F.col("expected_revenue")) / F.col("_spread")
     flagged = (scored.withColumn("z_score", F.round(z, 3))
                .withColumn("is_anomaly", F.coalesce((F.abs(z) > threshold)
                                                     & (F.col("_history") >= min_weeks), F.lit(False))))

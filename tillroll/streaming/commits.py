@@ -27,15 +27,18 @@ def start_log(spark: SparkSession, output_dir: str) -> None:
 
 def commit(spark: SparkSession, output_dir: str, batch_id: int, folder: str) -> None:
     record = spark.createDataFrame([(int(batch_id), folder)], SCHEMA)
-    record.coalesce(1).write.json(os.path.join(output_dir, COMMITS, f"b-{batch_id}"))
+    # A stop during an earlier attempt may have left this batch's own record half-written.
+    record.coalesce(1).write.mode("overwrite").json(os.path.join(output_dir, COMMITS, f"b-{batch_id}"))
 
 
 def _records(spark: SparkSession, output_dir: str):
     try:
         return (spark.read.schema(SCHEMA)
                 .json(os.path.join(output_dir, COMMITS, "*")).collect())
-    except AnalysisException:
-        return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # nothing was ever committed here
 
 
 def committed_batches(spark: SparkSession, output_dir: str) -> dict[int, str]:
