@@ -14,7 +14,7 @@ class HashIndex:
 
     def __init__(self, keys: np.ndarray):
         keys = np.asarray(keys).astype(np.uint64, copy=False)
-        self.order = np.argsort(keys, kind="stable")
+        self.order = np.argsort(keys, kind="stable").astype(np.int32)
         bits = max(1, int(len(keys)).bit_length())
         self.shift = np.uint64(64 - bits)
         ordered = keys[self.order]
