@@ -151,7 +151,10 @@ def group_similar(documents: DataFrame) -> DataFrame:
 
 
 def _members(described: DataFrame, shared: DataFrame) -> DataFrame:
-    """Which sets hold which shared first shingles, (first, set_id), if they hold as many as a link takes."""
+    """Which sets hold which shared first shingles, (first, set_id), if they hold as many as a link takes.
+
+    `share` tells how much of a set's first shingles others have too.
+    """
     # The upper six bits hold the frequency; only the others are spread evenly.
     known = described.sparkSession.sparkContext.broadcast(hash_filter(shared.select(F.shiftleft("first", 6).alias("h")), "h"))
 
@@ -166,9 +169,10 @@ def _members(described: DataFrame, shared: DataFrame) -> DataFrame:
 
     held = described.where("size(prefix) > 0").select("set_id", "prefix").mapInArrow(reduce, "set_id long, first long")
     held = materialize(held.join(shared, "first").select("first", "set_id").distinct(), "held")
-    needed = described.where("needed > 0").groupBy("set_id").agg(F.max("needed").alias("needed"))
+    needed = described.where("needed > 0").groupBy("set_id").agg(
+        F.max("needed").alias("needed"), F.max(F.size("prefix")).alias("length"))
     enough = materialize(held.groupBy("set_id").agg(F.count("*").alias("n")).join(needed, "set_id")
-                         .where("n >= needed").select("set_id"), "enough")
+                         .where("n >= needed").select("set_id", (F.col("n") / F.col("length")).alias("share")), "enough")
     return materialize(held.join(enough, "set_id"), "members")
 
 
@@ -201,7 +205,10 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     labelled = members.withColumn("label", F.col("set_id"))
     for k in range(PIVOT_ROUNDS):
         # Compare every set with one member of each of its buckets: as many pairs as rows.
-        pivot = F.min_by(F.struct("set_id", "label"), F.xxhash64(F.lit(k), "set_id"))
+        # First the one that has most in common with others: copies of one text may be nearer to it than
+        # to each other. Then any, by hash.
+        rank = F.struct(F.lit(0.0) if k else -F.col("share"), F.xxhash64(F.lit(k), "set_id"))
+        pivot = F.min_by(F.struct("set_id", "label"), rank)
         pairs = labelled.join(labelled.groupBy("first").agg(pivot.alias("pivot")), "first") \
             .where(F.col("label") != F.col("pivot.label")) \
             .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct()
@@ -221,7 +228,7 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
 def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
     labels = link_components(links)
     return members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "first", "set_id", F.coalesce("component", "set_id").alias("label"))
+        "first", "set_id", "share", F.coalesce("component", "set_id").alias("label"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
