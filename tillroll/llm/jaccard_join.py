@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bitfilter import hash_filter, may_hold
@@ -64,10 +64,10 @@ def _ranked(shingles: np.ndarray, frequency: np.ndarray, order: int) -> np.ndarr
 
 
 def _prefix(shingles: np.ndarray, frequency: np.ndarray, order: int) -> np.ndarray:
-    """The first shingles under an order: as many as two linked texts cannot both do without."""
+    """The first shingles under an order, sorted: as many as two linked texts cannot both do without."""
     length = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
     ranked = _ranked(shingles, frequency, order)
-    return np.partition(ranked, length - 1)[:length] if len(ranked) else ranked
+    return np.sort(np.partition(ranked, length - 1)[:length]) if len(ranked) else ranked
 
 
 def _least_shared(shingles: np.ndarray, frequency: np.ndarray) -> int:
@@ -91,6 +91,16 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(values))
 
 
+def _reachable(a: str, b: str) -> Column:
+    """Whether two sets can still be linked if the first shingle they share has these places in them.
+
+    `a` and `b` are the sets' columns: `n`, the number of shingles, and `place`, how many come before.
+    Nothing before it is shared, so the sets have at most what follows in common.
+    """
+    left = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
+    return (100 + PERCENT) * left >= PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that pass all filters, the cheapest first, and are similar enough."""
     def look_up(found: DataFrame, *columns: str) -> DataFrame:
@@ -99,8 +109,11 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return found
 
     sized = look_up(pairs, "n").where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-    agreed = look_up(sized, "firsts", "needed").where(
-        F.size(F.array_intersect("firsts_a", "firsts_b")) >= F.greatest("needed_a", "needed_b")).select("a", "b", "n_a", "n_b")
+    common = look_up(sized, "firsts", "needed").withColumn("common", F.array_intersect("firsts_a", "firsts_b")) \
+        .where(F.size("common") >= F.greatest("needed_a", "needed_b"))
+    placed = [F.struct(F.col(f"n_{side}").alias("n"), (F.array_position(f"firsts_{side}", F.array_min("common")) - 1).alias("place")).alias(side * 2)
+              for side in ("a", "b")]
+    agreed = common.select("a", "b", "n_a", "n_b", *placed).where(_reachable("aa", "bb")).select("a", "b", "n_a", "n_b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return look_up(agreed, "shingles").where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
@@ -153,22 +166,26 @@ def group_similar(documents: DataFrame) -> DataFrame:
 def _members(described: DataFrame, shared: DataFrame) -> DataFrame:
     """Which sets hold which shared first shingles, (first, set_id), if they hold as many as a link takes.
 
-    `share` tells how much of a set's first shingles others have too.
+    `place` tells how many of the set's `n` shingles come before, `share` how much of its first
+    shingles others have too.
     """
     # The upper six bits hold the frequency; only the others are spread evenly.
     known = described.sparkSession.sparkContext.broadcast(hash_filter(shared.select(F.shiftleft("first", 6).alias("h")), "h"))
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = batch.column(1)
+            prefixes = batch.column(2)
             values = prefixes.flatten().to_numpy().view(np.uint64)
             keep = np.flatnonzero(may_hold(known.value, values << np.uint64(6)))
             row = np.repeat(np.arange(len(batch)), np.asarray(prefixes.value_lengths().fill_null(0)))[keep]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(values[keep].view(np.int64))],
-                                             names=["set_id", "first"])
-
-    held = described.where("size(prefix) > 0").select("set_id", "prefix").mapInArrow(reduce, "set_id long, first long")
-    held = materialize(held.join(shared, "first").select("first", "set_id").distinct(), "held")
+            start = np.cumsum([0, *prefixes.value_lengths().fill_null(0).to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                 pa.array(values[keep].view(np.int64)), pa.array(keep - start[row])], names=["set_id", "n", "first", "place"])
+
+    held = described.where("size(prefix) > 0").select("set_id", F.col("n_shingles").alias("n"), "prefix") \
+        .mapInArrow(reduce, "set_id long, n long, first long, place long")
+    held = materialize(held.join(shared, "first").select("first", "set_id", "n", "place").distinct(), "held")
     needed = described.where("needed > 0").groupBy("set_id").agg(
         F.max("needed").alias("needed"), F.max(F.size("prefix")).alias("length"))
     enough = materialize(held.groupBy("set_id").agg(F.count("*").alias("n")).join(needed, "set_id")
@@ -208,9 +225,9 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
         # First the one that has most in common with others: copies of one text may be nearer to it than
         # to each other. Then any, by hash.
         rank = F.struct(F.lit(0.0) if k else -F.col("share"), F.xxhash64(F.lit(k), "set_id"))
-        pivot = F.min_by(F.struct("set_id", "label"), rank)
-        pairs = labelled.join(labelled.groupBy("first").agg(pivot.alias("pivot")), "first") \
-            .where(F.col("label") != F.col("pivot.label")) \
+        pivot = F.min_by(F.struct("set_id", "label", "n", "place"), rank)
+        pairs = labelled.alias("own").join(labelled.groupBy("first").agg(pivot.alias("pivot")), "first") \
+            .where((F.col("label") != F.col("pivot.label")) & _reachable("own", "pivot")) \
             .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct()
         found = _verified(pairs, sets)
         links = materialize(found if links is None else links.union(found), "links")
@@ -219,16 +236,16 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     mixed = labelled.groupBy("first").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main")) \
         .where("low < high").select("first", "main")
     right = materialize(labelled.join(mixed, "first"), "mixed")
-    left = right.where("label != main").select("first", F.col("set_id").alias("x"), F.col("label").alias("x_label"))
-    pairs = left.join(right, "first").where("x_label != label and (label = main or x < set_id)") \
-        .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct()
+    pairs = right.where("label != main").alias("x").join(right.alias("y"), "first") \
+        .where("x.label != y.label and (y.label = y.main or x.set_id < y.set_id)").where(_reachable("x", "y")) \
+        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
     return materialize(links.union(_verified(pairs, sets)), "links")
 
 
 def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
     labels = link_components(links)
     return members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "first", "set_id", "share", F.coalesce("component", "set_id").alias("label"))
+        "first", "set_id", "n", "place", "share", F.coalesce("component", "set_id").alias("label"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
