@@ -352,3 +352,42 @@ def test_category_pairs_match_brute_force(spark):
     expected = {(a, b): sum(1 for s in per_order.values() if a in s and b in s)
                 for a, b in combinations(cats, 2)}
     assert got == expected
+
+
+def _processed(return_id, order_id, amount):
+    return {"return_id": return_id, "order_id": order_id, "order_item_id": "I", "return_date": d("2024-03-01"),
+            "reason": "Changed Mind", "refund_amount": m(amount), "refund_status": "Processed"}
+
+
+def test_net_revenue_by_region_and_rep(spark):
+    t = build(spark,
+              customers=[{"customer_id": "C1", "region": "West", "state": "CA", "city": "X"},
+                         {"customer_id": "C2", "region": "West", "state": "OR", "city": "Y"}],
+              sales_reps=[{"sales_rep_id": "S1", "team": "T"}],
+              order_headers=[order("O1", discount=10, sales_rep_id="S1"), order("O1", discount=10, sales_rep_id="S1"),
+                             order("O2", date="2024-01-31", customer="C2", status="Returned", discount=5, sales_rep_id="S1"),
+                             order("O3", date="2024-02-01", customer=None, discount=1, sales_rep_id="S9"),
+                             order("O4", status="Cancelled"), order("O5", date=None)],
+              order_items=[line("I1", "O1", 60), line("I2", "O1", 40), line("I3", "O2", 30), line("I5", "O5", 7)],
+              returns=[_processed("R1", "O2", 30), _processed("R2", "O2", None)])
+    rows = {(r.period, str(r.period_start), r.level, r.region, r.state, r.city): int(r.net_revenue)
+            for r in revenue.net_revenue_by_region(t).collect()}
+    assert {k[1:]: v for k, v in rows.items() if k[0] == "month"} == {
+        ("2024-01-01", "region", "West", None, None): 60,
+        ("2024-01-01", "state", "West", "CA", None): 90, ("2024-01-01", "state", "West", "OR", None): -30,
+        ("2024-01-01", "city", "West", "CA", "X"): 90, ("2024-01-01", "city", "West", "OR", "Y"): -30,
+        **{("2024-02-01", level, None, None, None): -1 for level in ("region", "state", "city")}}
+    assert rows["week", "2024-01-29", "region", None, None, None] == -1
+    r = one(reps.net_revenue_by_rep(t))
+    assert (r.sales_rep_id, r.revenue_month, r.team) == ("S1", "2024-01", "T")
+    assert [int(x) for x in r[3:]] == [100, 10, 30, 60]
+
+
+def test_retention_compares_with_the_calendar_period_before(spark):
+    dates = {"A": ["2024-01-05", "2024-01-09", "2024-02-01", "2024-04-01"], "B": ["2024-01-31"], "C": ["2024-02-29"]}
+    t = build(spark, order_headers=[order(f"{c}{i}", date=day, customer=c) for c, days in dates.items()
+                                    for i, day in enumerate(days)] + [order("G", customer=None), order("N", date=None)])
+    rows = {(r.period, str(r.period_start)): tuple(r)[2:] for r in customers.customer_retention_rate(t).collect()}
+    assert rows == {("month", "2024-01-01"): (0, 2, 2, None), ("month", "2024-02-01"): (2, 2, 1, 50.0),
+                    ("month", "2024-04-01"): (0, 1, 1, None), ("quarter", "2024-01-01"): (0, 3, 3, None),
+                    ("quarter", "2024-04-01"): (3, 1, 0, pytest.approx(100 / 3))}

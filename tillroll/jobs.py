@@ -56,6 +56,9 @@ store_revenue_rollup = _on_tables(revenue.store_revenue_rollup)
 late_arrivals = _on_tables(revenue.late_arrivals)
 marketplace_revenue = _on_tables(revenue.marketplace_revenue)
 store_performance = _on_tables(revenue.store_performance)
+net_revenue_by_region = _on_tables(revenue.net_revenue_by_region)
+net_revenue_by_rep = _on_tables(reps.net_revenue_by_rep)
+customer_retention_rate = _on_tables(customers.customer_retention_rate)
 
 # Customers
 total_customers = _on_tables(customers.total_customers)

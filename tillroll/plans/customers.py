@@ -205,6 +205,32 @@ def monthly_cohort_retention(m: RetailTables) -> DataFrame:
             .orderBy("cohort_month", "months_since"))
 
 
+def customer_retention_rate(m: RetailTables) -> DataFrame:
+    """Per month and quarter: the share of the calendar period before's buyers who bought again.
+
+    Orders of any status count. `new_customers` did not buy in the period before, whether or
+    not they did earlier. The rate is NULL where nobody bought in the period before.
+    """
+    months = (m.order_headers.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct())
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("month", p).alias("period_start"),
+                                 F.add_months(F.trunc("month", p), -n).alias("before"))
+                        for p, n in (("month", 1), ("quarter", 3))])
+    buyers = months.select("customer_id", F.inline(periods)).distinct()
+    # A customer has one row per period, so neither window outgrows the calendar.
+    own = Window.partitionBy("customer_id", "period").orderBy("period_start")
+    totals = (buyers.withColumn("stayed", F.lag("period_start").over(own) == F.col("before"))
+              .groupBy("period", "period_start", "before")
+              .agg(F.count(F.lit(1)).alias("customers_at_end"), F.count_if("stayed").alias("stayed")))
+    whole = Window.partitionBy("period").orderBy("period_start")
+    at_start = F.when(F.lag("period_start").over(whole) == F.col("before"), F.lag("customers_at_end").over(whole))
+    return totals.withColumn("customers_at_start", F.coalesce(at_start, F.lit(0).cast("bigint"))).select(
+        "period", "period_start", "customers_at_start", "customers_at_end",
+        (F.col("customers_at_end") - F.col("stayed")).alias("new_customers"),
+        F.when(F.col("customers_at_start") > 0, F.col("stayed") / F.col("customers_at_start") * 100)
+        .alias("retention_rate_pct"))
+
+
 def new_vs_returning_revenue(m: RetailTables) -> DataFrame:
     """Per month: revenue of first-time buyers, returning buyers and guests, with buyer counts.
 

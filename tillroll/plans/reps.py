@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_label
 from tillroll.functions.numeric import pct_half_up
 from tillroll.functions.sqltext import money, pct
 from tillroll.operators.graph import ancestors
-from tillroll.plans.sales import MONEY, sales_orders
+from tillroll.plans.sales import MONEY, net_amounts, sales_orders, sum_net_amounts
 from tillroll.tables import RetailTables
 
 
@@ -33,6 +34,18 @@ def rep_quota_attainment(m: RetailTables) -> DataFrame:
         F.rank().over(w).cast("int").alias("team_rank"))
 
 
+def net_revenue_by_rep(m: RetailTables) -> DataFrame:
+    """Per rep and month of the order: gross revenue, order discounts, refunds and net revenue.
+
+    Orders without a rep, and reps unknown to the rep table, drop out.
+    """
+    monthly = sum_net_amounts(net_amounts(m).filter(F.col("sales_rep_id").isNotNull())
+                              .withColumn("revenue_month", month_label("order_date")), "sales_rep_id", "revenue_month")
+    reps = m.sales_reps.select("sales_rep_id", "team").dropDuplicates(["sales_rep_id"])
+    return monthly.join(reps, "sales_rep_id").select(
+        "sales_rep_id", "revenue_month", "team", "gross_revenue", "order_discounts", "refunds", "net_revenue")
+
+
 def rep_hierarchy_rollup(m: RetailTables) -> DataFrame:
     """Per rep: depth below its top manager, the top manager, own revenue and team revenue.
 

@@ -20,8 +20,8 @@ from pyspark.sql.types import DoubleType
 from tillroll.functions.dates import month_label, utc_date
 from tillroll.functions.numeric import growth_pct, money_avg, pct_half_up
 from tillroll.functions.sqltext import half_up, money, pct
-from tillroll.plans.sales import (MONEY, SALES_STATUSES, sales_lines, sales_orders,
-                                  unique_orders, with_status)
+from tillroll.plans.sales import (MONEY, SALES_STATUSES, net_amounts, sales_lines, sales_orders,
+                                  sum_net_amounts, unique_orders, with_status)
 from tillroll.tables import RetailTables
 
 
@@ -251,6 +251,29 @@ def net_revenue_by_channel(m: RetailTables) -> DataFrame:
             .orderBy(F.desc("net_revenue")))
 
 
+def net_revenue_by_region(m: RetailTables) -> DataFrame:
+    """Net revenue per week and month by the customer's region, state and city.
+
+    Each level sums to the same total. Guests and unknown customers share a place of NULLs.
+    Orders are summed per customer and day before they meet the customers, so a customer
+    with very many orders, or all guests, are one row a day in that join.
+    """
+    per_customer = sum_net_amounts(net_amounts(m), "customer_id", "order_date")
+    places = m.customers.select("customer_id", "region", "state", "city").dropDuplicates(["customer_id"])
+    daily = sum_net_amounts(per_customer.join(places, "customer_id", "left"), "region", "state", "city", "order_date")
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("order_date", p).alias("period_start"))
+                        for p in ("week", "month")])
+    columns = ("region", "state", "city")
+    levels = F.array(*[F.struct(F.lit(level).alias("level"),
+                                *[(F.col(c) if j <= i else F.lit(None).cast("string")).alias(c)
+                                  for j, c in enumerate(columns)])
+                       for i, level in enumerate(columns)])
+    amounts = ("gross_revenue", "order_discounts", "refunds")
+    rows = (daily.select(F.inline(periods), *columns, *amounts)
+            .select("period", "period_start", F.inline(levels), *amounts))
+    return sum_net_amounts(rows, "period", "period_start", "level", *columns)
+
+
 def daily_revenue_drop_flags(m: RetailTables, drop_pct: int = 15) -> DataFrame:
     """Daily gross revenue over a full calendar, with day-over-day change and a drop flag.
 

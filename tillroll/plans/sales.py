@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.tables import RetailTables
+
 SALES_STATUSES = ("Completed", "Shipped")
 CUSTOMER_STATUSES = ("Completed", "Shipped", "Processing")
 MONEY = DecimalType(38, 2)
@@ -64,6 +66,32 @@ def sales_lines(order_headers: DataFrame, order_items: DataFrame,
     return order_items.join(orders, "order_id", "left_semi")
 
 
+def net_amounts(m: RetailTables) -> DataFrame:
+    """One row per dated order that was sold or had a refund: its gross revenue, discount and refunds.
+
+    Only sold orders have gross revenue and a discount; Processed refunds count whatever
+    the order's status. Missing amounts are 0.
+    """
+    refunds = (m.returns.filter(F.col("refund_status") == "Processed").groupBy("order_id")
+               .agg(F.sum(F.col("refund_amount").cast(MONEY)).alias("refunds"), F.lit(True).alias("_refunded")))
+    orders = (unique_orders(m.order_headers.filter(F.col("order_date").isNotNull()))
+              .join(line_totals_per_order(m.order_items), "order_id", "left").join(refunds, "order_id", "left"))
+    sold, zero = F.col("order_status").isin(list(SALES_STATUSES)), F.lit(0).cast(MONEY)
+    return orders.filter(sold | F.col("_refunded")).select(
+        "order_id", "order_date", "customer_id", "sales_rep_id",
+        F.coalesce(F.when(sold, F.col("revenue")), zero).cast(MONEY).alias("gross_revenue"),
+        F.coalesce(F.when(sold, F.col("discount_amount")), zero).cast(MONEY).alias("order_discounts"),
+        F.coalesce("refunds", zero).cast(MONEY).alias("refunds"))
+
+
+def sum_net_amounts(amounts: DataFrame, *keys: str) -> DataFrame:
+    """Gross revenue, discounts, refunds and what they leave as net revenue, per `keys`."""
+    summed = amounts.groupBy(*keys).agg(
+        *[F.sum(c).cast(MONEY).alias(c) for c in ("gross_revenue", "order_discounts", "refunds")])
+    net = F.col("gross_revenue") - F.col("order_discounts") - F.col("refunds")
+    return summed.withColumn("net_revenue", net.cast(MONEY))
+
+
 def customer_orders(order_headers: DataFrame, order_items: DataFrame,
                     statuses: Sequence[str] = CUSTOMER_STATUSES) -> DataFrame:
     """Qualifying orders of known (non-guest) customers, with revenue and line_count."""
