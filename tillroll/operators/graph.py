@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import hot_keys, salted_join
-from tillroll.session import materialize
+from tillroll.session import materialize, release
 
 MAX_ROUNDS = 1000
 
@@ -45,9 +45,11 @@ def key_components(memberships: DataFrame, nodes: DataFrame, max_rounds: int = M
                    .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"),
                            (F.col("offered") < F.col("label")).alias("_moved")))
         updated = materialize(updated, "components-labels")
+        release(labels)
         if updated.filter(F.col("_moved")).isEmpty():
+            release(members)
             return updated.select("node", F.col("label").alias("component"))
-        labels = updated.select("node", "label")
+        labels = updated
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
@@ -60,20 +62,22 @@ def link_components(links: DataFrame) -> DataFrame:
     """
     both = links.select("a", "b").union(links.select("b", "a")).where("a is not null and b is not null").distinct()
     edges = materialize(both, "link-edges")
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
+    labels = materialize(edges.groupBy(F.col("a").alias("node"))
+                         .agg(F.least(F.col("a"), F.min("b")).alias("label")), "link-labels")
     while True:
-        labels = materialize(labels, "link-labels")
         seen = edges.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b") \
             .groupBy("a").agg(F.min("offer").alias("offer")).withColumnRenamed("a", "node").join(labels, "node")
         offers = seen.select(F.explode(F.array("node", "label")).alias("node"), "offer").groupBy("node").agg(F.min("offer").alias("offer"))
         lower = labels.join(offers, "node").select("node", F.least("label", "offer").alias("label"), F.col("label").alias("before"))
         lower = materialize(lower, "link-offers")
+        release(labels)
         jumped = lower.join(lower.select(F.col("node").alias("label"), F.col("label").alias("further")), "label") \
             .select("node", F.least("label", "further").alias("label"), "before")
-        jumped = materialize(jumped, "link-labels")
-        if jumped.where(F.col("label") < F.col("before")).isEmpty():
-            return jumped.select("node", F.col("label").alias("component"))
-        labels = jumped.select("node", "label")
+        labels = materialize(jumped, "link-labels")
+        release(lower)
+        if labels.where(F.col("label") < F.col("before")).isEmpty():
+            release(edges)
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def ancestors(nodes: DataFrame, node: str, parent: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:

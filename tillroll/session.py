@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,10 @@ DEFAULT_CONF = {
 }
 
 
+# Where `materialize` wrote each table that is still in use.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def build_session(master: str | None = None, app_name: str = "tillroll",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; `conf` overrides them."""
@@ -76,4 +81,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete what `materialize` wrote for these tables; other tables are left alone.
+
+    Call it once every result that reads them has been written itself.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path is not None:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and broadcasts of finished jobs now.
+
+    Spark deletes them when the driver's garbage collector finds them unused, which in a
+    large heap may take half an hour; a job of many steps would fill the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
