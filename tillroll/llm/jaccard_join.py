@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.bitfilter import hash_filter, may_hold
 from tillroll.llm.words import mix, shingle_hashes, slices, word_hashes
 from tillroll.operators.graph import link_components
-from tillroll.session import materialize
+from tillroll.session import free_finished_shuffles, materialize, release
 
 SHINGLE_WORDS = 5
 #: Texts are linked when 100 * shared shingles >= PERCENT * all shingles of the two.
@@ -151,10 +151,16 @@ def group_similar(documents: DataFrame) -> DataFrame:
     shared = materialize(
         described.select("set_id", F.explode("prefix").alias("first")).groupBy("first")
         .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("first"), "shared")
+    free_finished_shuffles(spark)
     members = _members(described, shared)
+    release(shared)
+    free_finished_shuffles(spark)
     sets = _candidate_sets(texts, members, frequency)
+    free_finished_shuffles(spark)
     links = _links(members, sets)
+    release(members, sets)
     labels = link_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group_id"))
+    release(links)
     of_set = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least_id")) \
         .join(labels, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
     of_group = of_set.groupBy("group_id").agg(F.min("least_id").alias("component_id"))
@@ -190,7 +196,9 @@ def _members(described: DataFrame, shared: DataFrame) -> DataFrame:
         F.max("needed").alias("needed"), F.max(F.size("prefix")).alias("length"))
     enough = materialize(held.groupBy("set_id").agg(F.count("*").alias("n")).join(needed, "set_id")
                          .where("n >= needed").select("set_id", (F.col("n") / F.col("length")).alias("share")), "enough")
-    return materialize(held.join(enough, "set_id"), "members")
+    members = materialize(held.join(enough, "set_id"), "members")
+    release(held, enough)
+    return members
 
 
 def _candidate_sets(texts: DataFrame, members: DataFrame, frequency) -> DataFrame:
@@ -218,8 +226,7 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, frequency) -> DataFram
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Verified links (a, b) that connect every two sets which similar pairs connect."""
-    links = None
-    labelled = members.withColumn("label", F.col("set_id"))
+    links, labelled = None, members.withColumn("label", F.col("set_id"))
     for k in range(PIVOT_ROUNDS):
         # Compare every set with one member of each of its buckets: as many pairs as rows.
         # First the one that has most in common with others: copies of one text may be nearer to it than
@@ -231,15 +238,21 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct()
         found = _verified(pairs, sets)
         links = materialize(found if links is None else links.union(found), "links")
-        labelled = materialize(_relabelled(members, links), "labelled")
+        before, labelled = labelled, materialize(_relabelled(members, links), "labelled")
+        release(before)
+        free_finished_shuffles(members.sparkSession)
     # Of the buckets that still hold several groups, all pairs across groups.
     mixed = labelled.groupBy("first").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main")) \
         .where("low < high").select("first", "main")
     right = materialize(labelled.join(mixed, "first"), "mixed")
+    release(labelled)
     pairs = right.where("label != main").alias("x").join(right.alias("y"), "first") \
         .where("x.label != y.label and (y.label = y.main or x.set_id < y.set_id)").where(_reachable("x", "y")) \
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-    return materialize(links.union(_verified(pairs, sets)), "links")
+    found = materialize(links.union(_verified(pairs, sets)), "links")
+    release(links, right)
+    free_finished_shuffles(members.sparkSession)
+    return found
 
 
 def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
