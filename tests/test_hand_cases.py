@@ -391,3 +391,15 @@ def test_retention_compares_with_the_calendar_period_before(spark):
     assert rows == {("month", "2024-01-01"): (0, 2, 2, None), ("month", "2024-02-01"): (2, 2, 1, 50.0),
                     ("month", "2024-04-01"): (0, 1, 1, None), ("quarter", "2024-01-01"): (0, 3, 3, None),
                     ("quarter", "2024-04-01"): (3, 1, 0, pytest.approx(100 / 3))}
+
+
+def test_audit_counts_repairs_only_on_orders_still_there(spark):
+    t = build(spark, order_headers=[
+        order("O1", customer="gone", shipping_cost=m(-5)),
+        order("O2", customer="gone", date="2099-01-01", shipping_cost=m(-5)),
+        order("O3", customer=None)])
+    audit = {r.step: r for r in cleaners.cleaning_audit(t).where("table_name = 'order_headers'").collect()}
+    assert (audit["future_date"].rows_before, audit["future_date"].rows_removed) == (3, 1)
+    assert audit["payment_domain"].rows_after == 2
+    assert audit["customer_orphan_cleared"].values_changed == 1
+    assert audit["shipping_clipped"].values_changed == 1

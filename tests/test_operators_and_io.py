@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import build, line, d, m, order
+from tillroll import session
 from tillroll.contract import RAW_SCHEMAS
 from tillroll.operators.defects import inject_duplicates, inject_nulls, inject_reregistrations
 from tillroll.operators.ranking import global_rank
@@ -298,3 +299,14 @@ def test_hot_keys_on_empty_and_null_input(spark):
     from tillroll.operators.skew import hot_keys
     assert hot_keys(spark.createDataFrame([], "k string"), "k") == []
     assert hot_keys(spark.createDataFrame([(None,), (None,)], "k string"), "k") == []
+
+
+def test_release_deletes_only_tables_written_by_materialize(spark, tmp_path):
+    own = session.materialize(spark.range(3), "own")
+    spark.range(4).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    folder = os.path.dirname(own.inputFiles()[0].removeprefix("file://"))
+    assert os.path.exists(folder)
+    session.release(own, given)
+    assert not os.path.exists(folder)
+    assert given.count() == 4
