@@ -33,6 +33,14 @@ def test_katz_scores_do_not_depend_on_where_words_are_looked_up(spark):
     assert katz.score(texts, *katz.train(empty)).count() == 4
 
 
+def test_katz_counts_every_pair_of_words(spark):
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(
+        ["a b c a b d", "a b c e", "e e f a c", "b c a a", "g h i j", None, "a new h i"])], "doc_id long, text string")
+    scores = [{r.doc_id: (r.n_known, round(r.base_score, 9), round(r.score, 9)) for r in katz.score(
+        texts, *katz.train(texts.where("doc_id < 6"), order=3, least_share=share)).collect()} for share in (1e-6, 0.1)]
+    assert scores[0] == scores[1]
+
+
 def test_classifier_keeps_good_and_rejects_junk(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     judged = kneser_ney.judged_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")

@@ -1,12 +1,13 @@
 """Language-model scoring with Katz backoff.
 
-Counts cover every training token and live in partitioned tables. Counts of one to five
-are discounted after Good and Turing; what the discounts free goes to unseen words, and,
-per context, to shorter n-grams through weights that make each distribution sum to one.
-
-Word counts are kept in full. N-grams, and the words looked up in memory, are those with at
-least a fixed share of all training tokens: at most 1 / share of them can exist, which bounds
-what is sent to the executors whatever the size of the corpus. Rarer words are joined.
+Counts of one to five are discounted after Good and Turing; what the discounts free goes to
+unseen words, and, per context, to shorter n-grams through weights that make each
+distribution sum to one.
+
+Every n-gram of the training texts counts and stays in a Parquet table. The log-probability
+of a text is a sum over its n-grams: one seen in training adds its gain over backing off, and
+its weight as the context of the next word. Those with at least a fixed share of all training
+tokens, of which at most 1 / share exist, are also held in memory; a text's others are joined.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import types as T
 
 from tillroll.llm.columns import replace_columns
 from tillroll.llm.hashindex import HashIndex
-from tillroll.llm.words import mix, slices, word_hashes
-from tillroll.session import materialize
+from tillroll.llm.words import slices, word_hashes
+from tillroll.session import free_finished_shuffles, materialize
 
 ORDER = 2
-#: Least share of the training tokens for an n-gram in the model.
+#: Least share of the training tokens for an n-gram that is held in memory.
 LEAST_SHARE = 1e-6
 #: Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
@@ -44,18 +45,51 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, begins
 
 
-def _counted(parts: Iterator[np.ndarray], limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Distinct hashes with their counts, summed over as many parts as fit into `limit` values."""
-    held: list[np.ndarray] = []
+def _longer(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hash of an n-gram from those of its first and its last n - 1 words; see `_gram`."""
+    def turned(h: np.ndarray, bits: int) -> np.ndarray:
+        return (h << np.uint64(bits)) | (h >> np.uint64(64 - bits))
+
+    one, two, three = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+    start = np.uint64(42 + 0x27D4EB2F165667C5 + 8)
+    h = turned(((context << np.uint64(1)) ^ suffix) * two, 31) * one ^ start
+    h = turned(h, 27) * one + np.uint64(0x85EBCA77C2B2AE63)
+    h = (h ^ (h >> np.uint64(33))) * two
+    h = (h ^ (h >> np.uint64(29))) * three
+    return h ^ (h >> np.uint64(32))
+
+
+def _gram() -> Column:
+    """The same hash as `_longer`, from the columns `context` and `suffix`."""
+    return F.xxhash64(F.shiftleft("context", 1).bitwiseXOR(F.col("suffix")))
+
+
+def _grams(words: np.ndarray, order: int) -> list[np.ndarray]:
+    """Per length up to `order`, the hash of the n-gram that ends at each token, or 0 where a text is too short."""
+    levels = [words]
+    for _ in range(1, order):
+        before, last = levels[-1][:-1], levels[-1][1:]
+        whole = (before != 0) & (last != 0) & (words[1:] != _START)
+        levels.append(np.concatenate([np.zeros(1, np.uint64), np.where(whole, _longer(before, last), np.uint64(0))]))
+    return levels
+
+
+def _counted(parts: Iterator[list[np.ndarray]], names: list[str], limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Distinct hashes with their counts, summed over as many parts as fit into `limit` values.
+
+    A part has the hashes and then, for each of `names`, an array of values that they stand for.
+    """
+    held: list[list[np.ndarray]] = []
 
     def flush() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        keys, *values = (np.concatenate(column) for column in zip(*held))
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["gram", "n"])
+        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(v[first].view(np.int64)) for v in values), pa.array(counts)], names=[*names, "n"])
 
     for part in parts:
         held.append(part)
-        if sum(map(len, held)) >= limit:
+        if sum(len(p[0]) for p in held) >= limit:
             yield flush()
     if held:
         yield flush()
@@ -77,108 +111,110 @@ def _discounts(counts: DataFrame) -> np.ndarray:
     return kept
 
 
-def _pairs(at: np.ndarray) -> np.ndarray:
-    """An n-gram by two shorter ones: where its context and where its last words are held, else 0."""
-    pairs = (at[:-1].astype(np.uint64) + np.uint64(1) << np.uint64(32)) | (at[1:].astype(np.uint64) + np.uint64(1))
-    pairs[(at[:-1] < 0) | (at[1:] < 0)] = 0
-    return np.concatenate([[np.uint64(0)], pairs])
-
-
 class KatzModel:
-    """The frequent words and n-grams with their log10 probabilities and backoff weights."""
+    """The frequent n-grams: what each adds to the log10 probability of a text."""
 
-    def __init__(self, tokens: int, types: int, unseen: float, scale: float, kept: np.ndarray):
-        self.tokens, self.types, self.unseen, self.scale, self.kept = tokens, types, unseen, scale, kept
+    def __init__(self, tokens: int, types: int, unseen: float):
+        self.tokens, self.types, self.unseen = tokens, types, unseen
         self.levels: list[HashIndex] = []
         self.counts: list[np.ndarray] = []
-        self.logs: list[np.ndarray] = []
-        self.backoff: list[np.ndarray] = []
-
-    def add_words(self, words: np.ndarray, counts: np.ndarray) -> None:
-        shares = np.where(counts > DISCOUNTED, 1.0, self.kept[np.minimum(counts, DISCOUNTED)])
-        self._add(words, counts, np.log10(shares * counts / max(self.tokens, 1) * self.scale))
-
-    def add_longer(self, pairs: np.ndarray, counts: np.ndarray, kept: np.ndarray) -> None:
-        """Add n-grams one word longer, and set the backoff weights of their contexts."""
-        context = (pairs >> np.uint64(32)).astype(np.int64) - 1
-        shorter = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64) - 1
-        total, n = self.counts[-1], len(self.counts[-1])
-        p = np.where(counts > DISCOUNTED, 1.0, kept[np.minimum(counts, DISCOUNTED)]) * counts / total[context]
-        left = 1 - np.bincount(context, p, n)
-        full = left < 0.5 / (total + 1)  # nothing was discounted: count one unseen word more
-        p = np.where(full[context], p * total[context] / (total[context] + 1), p)
-        left = 1 - np.bincount(context, p, n)
-        self.backoff[-1] = np.log10(left / (1 - np.bincount(context, 10 ** self.logs[-1][shorter], n)))
-        self._add(mix(pairs), counts, np.log10(p))
-
-    def _add(self, keys: np.ndarray, counts: np.ndarray, logs: np.ndarray) -> None:
+        self.gains: list[np.ndarray] = []
+        self.weights: list[np.ndarray] = []
+
+    def add(self, rows: pa.Table) -> None:
+        """Add the n-grams (gram, n, gain, weight) that are one word longer than the last ones."""
+        self.levels.append(HashIndex(rows.column("gram").to_numpy().view(np.uint64)))
         # The last entry is read at position -1, for what is not held.
-        self.levels.append(HashIndex(keys))
-        self.counts.append(np.append(counts, 0))
-        self.logs.append(np.append(logs, np.log10(self.unseen)))
-        self.backoff.append(np.zeros(len(keys) + 1))
+        for held, name in ((self.counts, "n"), (self.gains, "gain"), (self.weights, "weight")):
+            held.append(np.append(rows.column(name).to_numpy(), 0))
 
     def positions(self, words: np.ndarray) -> list[np.ndarray]:
         """Per level, where the n-gram that ends at each token is held, or -1."""
-        found = [self.levels[0].find(words)]
-        for level in self.levels[1:]:
-            pairs = _pairs(found[-1])
-            at = np.full(len(words), -1, np.int64)
-            held = np.flatnonzero(pairs)
-            at[held] = level.find(mix(pairs[held]))
-            found.append(at)
-        return found
+        return [level.find(grams) for level, grams in zip(self.levels, _grams(words, len(self.levels)))]
 
     def log10(self, found: list[np.ndarray]) -> np.ndarray:
-        """log10 probability of each token given those before it; words not held count as unseen."""
-        logs = self.logs[0][found[0]]
+        """log10 probability of each token given those before it; n-grams not held count as unseen."""
+        logs = np.log10(self.unseen) + self.gains[0][found[0]]
         for level in range(1, len(found)):
             context = np.concatenate([[-1], found[level - 1][:-1]])
-            logs = np.where(found[level] < 0, self.backoff[level - 1][context] + logs, self.logs[level][found[level]])
+            logs = logs + self.weights[level - 1][context] + self.gains[level][found[level]]
         return logs
 
 
+def _looked_up(rows: DataFrame, table: DataFrame, key: str, least: int) -> DataFrame:
+    """Join `table`, which has each key once. Its frequent keys, a bounded number, go to all executors,
+    so only rows with a rare key are shuffled and no task gets all rows of a frequent one."""
+    frequent = F.broadcast(table.where(F.col("times") >= least).drop("times"))
+    rare = rows.join(frequent.select(key), key, "left_anti").join(table.where(F.col("times") < least).drop("times"), key)
+    return rows.join(frequent, key).unionByName(rare)
+
+
 def train(texts: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> tuple[KatzModel, DataFrame]:
-    """The model and the table (gram, n) of all training words, from the column `text`.
+    """The model of frequent n-grams, and the table (gram, base, added) of all others.
 
     Words are runs of non-blanks with A-Z as a-z, and one end token closes each text. A
     null text is empty. Without any text every token is an unseen one, with probability 1.
+    `added` is what an n-gram adds to the score of a text, `base` what a word adds to its base score.
     """
-    spark, texts = texts.sparkSession, texts.select("text")
+    texts = texts.select("text")
 
-    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _counted(_tokens(part.column(0))[0] for batch in batches for part in slices(batch, 0))
-
-    start = int(_START.view(np.int64))
-    all_counts = materialize(texts.mapInArrow(words_of, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "words")
-    counts = all_counts.where(F.col("gram") != start)
+    def counter(length: int):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def parts() -> Iterator[list[np.ndarray]]:
+                for batch in batches:
+                    for part in slices(batch, 0):
+                        grams = _grams(_tokens(part.column(0))[0], length)
+                        if length == 1:
+                            yield [grams[0], grams[0]]
+                        else:
+                            at = np.flatnonzero(grams[-1])
+                            yield [grams[-1][at], grams[-2][at - 1], grams[-2][at]]
+            yield from _counted(parts(), ["gram"] if length == 1 else ["context", "suffix"])
+        return count
+
+    start, n = int(_START.view(np.int64)), F.col("n")
+    words = materialize(texts.mapInArrow(counter(1), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "words")
+    counts = words.where(F.col("gram") != start)
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     kept = _discounts(counts)
-    seen = (counts.agg(F.sum(_share(F.col("n"), kept) * F.col("n")).alias("seen")).first().seen or 0.0) / max(size.tokens, 1)
+    seen = (counts.agg(F.sum(_share(n, kept) * n).alias("seen")).first().seen or 0.0) / max(size.tokens, 1)
     unseen = max(1 - seen, 0.5 / (size.tokens + 1)) if size.tokens else 1.0
-    model = KatzModel(size.tokens, size.types, unseen, (1 - unseen) / seen if seen else 1.0, kept)
+    model = KatzModel(size.tokens, size.types, unseen)
     least = max(1, int(np.ceil(size.tokens * least_share)))
-    frequent = all_counts.where((F.col("n") >= least) | (F.col("gram") == start)).toArrow()
-    model.add_words(frequent.column("gram").to_numpy().view(np.uint64), frequent.column("n").to_numpy())
-
-    for _ in range(1, order):
-        sent = spark.sparkContext.broadcast(model)
-
-        def longer(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            def pairs() -> Iterator[np.ndarray]:
-                for batch in batches:
-                    for part in slices(batch, 0):
-                        words, _ = _tokens(part.column(0))
-                        found = _pairs(sent.value.positions(words)[-1])
-                        yield found[(found != 0) & (words != _START)]
-            yield from _counted(pairs())
-
-        found = materialize(
-            texts.mapInArrow(longer, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= (least if least > DISCOUNTED + 1 else 1)), "grams")
-        rows = found.where(F.col("n") >= least).toArrow()
-        model.add_longer(rows.column("gram").to_numpy().view(np.uint64), rows.column("n").to_numpy(), _discounts(found))
-    return model, counts
+    scale = (1 - unseen) / seen / size.tokens if seen else 1.0
+    log = F.log10(_share(n, kept) * n * scale)
+    level = words.select("gram", "n", log.alias("log"), (log - float(np.log10(unseen))).alias("gain"))
+    base, others = F.log10((n + 0.1) / 0.1), None
+
+    for length in range(2, order + 2):
+        if length <= order:
+            grams = materialize(texts.mapInArrow(counter(length), "context long, suffix long, n long")
+                                .groupBy("context", "suffix").agg(F.sum("n").alias("n")), "grams")
+            free_finished_shuffles(texts.sparkSession)
+            left = _share(n, _discounts(grams)) * n
+            shorter = level.select(F.col("gram").alias("suffix"), F.col("log").alias("lower"), n.alias("times"))
+            grams = _looked_up(grams.withColumn("left", left), shorter, "suffix", least)
+            # Where nothing was discounted, one unseen word more is counted.
+            total = F.when(F.col("times") - F.col("left") < 0.5 * F.col("times") / (F.col("times") + 1), F.col("times") + 1).otherwise(F.col("times"))
+            contexts = materialize(
+                grams.groupBy("context").agg(F.sum("n").alias("times"), F.sum("left").alias("left"), F.sum(F.pow(F.lit(10.0), "lower")).alias("lower"))
+                .withColumn("total", total)
+                .select("context", "times", "total", F.log10((1 - F.col("left") / F.col("total")) / (1 - F.col("lower"))).alias("weight")), "contexts")
+            free_finished_shuffles(texts.sparkSession)
+            weighted = level.join(contexts.select(F.col("context").alias("gram"), "weight"), "gram", "left").fillna(0.0, ["weight"])
+        else:
+            weighted = level.withColumn("weight", F.lit(0.0))
+        in_memory = (n >= least) | (F.col("gram") == start)
+        model.add(weighted.where(in_memory).select("gram", "n", "gain", "weight").toArrow())
+        rest = weighted.where(~in_memory).select("gram", base.alias("base"), (F.col("gain") + F.col("weight")).alias("added"))
+        others, base = rest if others is None else others.unionByName(rest), F.lit(None).cast("double")
+        if length <= order:
+            log = F.log10(F.col("left") / F.col("total"))
+            level = _looked_up(grams, contexts, "context", least).select(
+                _gram().alias("gram"), "n", log.alias("log"), (log - F.col("weight") - F.col("lower")).alias("gain"))
+            if length < order:
+                level = materialize(level, "level")
+    return model, others
 
 
 def _share(count: Column, kept: np.ndarray) -> Column:
@@ -187,7 +223,7 @@ def _share(count: Column, kept: np.ndarray) -> Column:
     return F.when(count > DISCOUNTED, F.lit(1.0)).otherwise(F.get(table, F.least(count, F.lit(DISCOUNTED)).cast("int")))
 
 
-def score(documents: DataFrame, model: KatzModel, counts: DataFrame) -> DataFrame:
+def score(documents: DataFrame, model: KatzModel, others: DataFrame) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, base_score and score.
 
     `documents` has doc_id and text; other columns are carried along. `score` is the log10
@@ -207,24 +243,23 @@ def score(documents: DataFrame, model: KatzModel, counts: DataFrame) -> DataFram
                 words, begins = _tokens(part.column(len(carried)))
                 found = sent.value.positions(words)
                 real = words != _START
-                rare = real & (found[0] < 0)
+                grams = np.stack(_grams(words, len(found)), axis=1)
+                rare = (np.stack(found, axis=1) < 0) & (grams != 0) & real[:, None]
                 base = np.log10(sent.value.counts[0][found[0]] + 0.1) - total
 
                 def per_text(values: np.ndarray) -> np.ndarray:
                     return np.add.reduceat(np.where(real, values, 0), begins[:-1])
 
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)])[begins], pa.int32()),
-                                                 pa.array(words[rare].view(np.int64)))
+                ends = np.concatenate([[0], np.cumsum(rare.sum(axis=1))])[begins]
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[rare].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:len(carried)], pa.array(np.diff(begins) - 1), pa.array(per_text((found[0] >= 0).astype(np.int64))),
                      pa.array(per_text(base)), pa.array(per_text(sent.value.log10(found))), lists], names=schema.names)
 
     rows = materialize(documents.select(*[F.col(f"`{c}`") for c in carried], "text").mapInArrow(scored, schema)
                        .withColumn("row", F.monotonically_increasing_id()), "scores")
-    n = F.col("n")
-    more = rows.select("row", F.explode("rare").alias("gram")).join(counts, "gram").groupBy("row").agg(
-        F.count("*").alias("more_known"), F.sum(F.log10((n + 0.1) / 0.1)).alias("more_base"),
-        F.sum(F.log10(_share(n, model.kept) * n * (model.scale / max(model.tokens, 1) / model.unseen))).alias("more_score"))
+    more = rows.select("row", F.explode("rare").alias("gram")).join(others, "gram").groupBy("row").agg(
+        F.count("base").alias("more_known"), F.sum("base").alias("more_base"), F.sum("added").alias("more_score"))
 
     def plus(column: str, added: str) -> Column:
         return (F.col(column) + F.coalesce(added, F.lit(0))).alias(column)
@@ -238,6 +273,6 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by a model of nine tenths of them; `held_out` marks the others."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", held_out.alias("held_out"), "text")
-    model, counts = train(documents.where(~F.col("held_out")))
-    return score(documents, model, counts).select(
+    model, others = train(documents.where(~F.col("held_out")))
+    return score(documents, model, others).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
