@@ -44,13 +44,16 @@ def test_katz_counts_every_pair_of_words(spark):
 def test_classifier_keeps_good_and_rejects_junk(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     judged = kneser_ney.judged_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int")).alias("share")).collect()}
+    kept = {r.quality: r.share for r in judged.where("quality = 0 or toxic = 0").groupBy("quality").agg(F.avg(F.col("keep").cast("int")).alias("share")).collect()}
     assert kept[1] > 0.98 and kept[0] < 0.35
     junk = judged.where("quality = 0").join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), "doc_id")
     words = F.split("text", r"\s+")
     kind = F.when(F.col("text").contains(" | "), "table").when(F.col("text").rlike("[#$%&*]{3}"), "symbols") \
         .when(F.size(F.array_distinct(words)) < 0.5 * F.size(words), "repetition").otherwise("other")
     shares = {r.kind: r.share for r in junk.groupBy(kind.alias("kind")).agg(F.avg(F.col("keep").cast("int")).alias("share")).collect()}
+    # Only English texts labelled toxic have words that set them apart.
+    toxic = judged.where("quality = 1 and toxic = 1 and lang = 'en'").agg(F.avg(F.col("keep").cast("int"))).first()[0]
+    assert toxic < 0.05
     assert all(shares[k] < 0.1 for k in ("table", "symbols", "repetition")), shares
 
 
