@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe, decontaminate, jaccard_join, kneser_ney, repeats
+from tillroll.llm.columns import free_name
 from tillroll.session import materialize
 
 
@@ -20,9 +21,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    others = jaccard_join.group_similar(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, keep one row: that with the smallest id, one without an id last.
+
+    Rows are told apart by a key of their own, as ids may be missing or shared.
+    """
+    key = free_name(docs, "row")
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = jaccard_join.group_similar(rows.select(F.col(key).alias("doc_id"), "text"))
+    first = groups.select(F.col("doc_id").alias(key), "component_id").join(rows.select(key, "doc_id"), key) \
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key].alias(key))
+    return rows.join(first.select(key), key, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

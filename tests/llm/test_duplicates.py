@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from tillroll.llm import decontaminate, jaccard_join, neighbours, repeats
 
 
@@ -45,6 +46,13 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert jaccard_join.group_similar(df.limit(0)).count() == 0
 
 
+def test_one_row_of_near_copies_stays_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two), (2, three), (1, three + " end"), (5, None), (6, None)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, one), (None, two), (1, three + " end"), (5, None), (6, None)])
+
+
 def test_removed_repeats_equal_brute_force(spark):
     texts = made_up_texts(seed=2)
     data = [(t or "").encode() for t in texts]
