@@ -119,3 +119,26 @@ def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np
     first = np.concatenate([[0], np.cumsum(made)])
     at = np.arange(first[-1]) + np.repeat(starts[:-1] - first[:-1], made)
     return mix(rolled[at]), first
+
+
+def cleaning_table(separators: bytes, lower: bool = True) -> bytes:
+    """A table for `bytes.translate` that turns separators into blanks and, with `lower`, A-Z into a-z."""
+    table = bytearray(range(256))
+    if lower:
+        table[65:91] = table[97:123]
+    for byte in separators:
+        table[byte] = 32
+    return bytes(table)
+
+
+def split_words(text: bytes, table: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in order, in lists that cover about `size` bytes each."""
+    start = 0
+    while start < len(text):
+        # Only separators may end a piece, so no word is cut.
+        cleaned = text[start: start + size].translate(table)
+        stop = start + len(cleaned)
+        while stop < len(text) and table[text[stop]] != 32:
+            stop += 1
+        yield (cleaned + text[start + len(cleaned): stop].translate(table)).split()
+        start = stop
