@@ -9,14 +9,16 @@ from decimal import Decimal
 
 import duckdb
 
-from tillroll.contract import TABLE_NAMES
-
 
 def duckdb_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(base_dir, name)}.parquet')")
+    for file in sorted(os.listdir(base_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            path = os.path.join(base_dir, file)
+            files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 
