@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillroll.llm import decontaminate, jaccard_join, neighbours, repeats
@@ -80,6 +81,26 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontaminate.decontaminate(documents, tests.limit(0)).count() == len(texts)
 
 
+def test_decontamination_judges_rows_whatever_their_ids(spark):
+    item = " ".join(f"q{i}" for i in range(30))
+    rows = [(1, item, 5), (1, "clean", 5), (None, item, 5), (None, "clean", 5), (2, item, 5), (2, item, 5), (None, None, 5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    tests = spark.createDataFrame([(7, item)], "item_id long, text string")
+    kept = decontaminate.decontaminate(documents, tests)
+    assert kept.columns == documents.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, "clean", 5), (None, "clean", 5), (None, None, 5)])
+
+
+def test_cut_texts_keep_their_own_replacement_characters(spark):
+    # The repeated bytes end inside a character: é and ê share their first byte.
+    passage = "".join(f"{i} " for i in range(200))
+    texts = ["\ufffd a é" + passage + "é b", "c è" + passage + "ê d", "\ufffd alone"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, documents, "").collect()}
+    assert {i: r.text for i, r in kept.items()} == {0: "\ufffd a é b", 1: "c è d", 2: "\ufffd alone"}
+    assert all(r.n_chars == len(r.text) for r in kept.values())
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16))

@@ -49,5 +49,6 @@ def add_columns(df: DataFrame, text: str, schema: T.StructType,
             for part in slices(batch, at, STEP_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:width], *compute(part.column(at))], names=out.names)
+            pa.default_memory_pool().release_unused()  # or every Python worker would keep its largest batch's memory
 
     return fed.mapInArrow(run, out)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bitfilter import hash_filter, may_hold
+from tillroll.llm.columns import free_name
 from tillroll.llm.words import PUNCTUATION_AND_BLANKS, mix, slices, word_hashes
 from tillroll.session import materialize
 
@@ -121,9 +122,14 @@ def find_overlaps(documents: DataFrame, tests: DataFrame) -> DataFrame:
 
 
 def decontaminate(documents: DataFrame, tests: DataFrame) -> DataFrame:
-    """The documents, all columns, that hold no passage of a test item; rows without an id stay."""
-    leaked = find_overlaps(documents, tests).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)
+    """The documents, all columns, that hold no passage of a test item.
+
+    Each row is judged by its own text, so ids may be missing or shared.
+    """
+    key = free_name(documents, "_row")
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
+    leaked = find_overlaps(keyed.select(F.col(key).alias("doc_id"), "text"), tests).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(leaked, key, "left_anti").select([F.col(f"`{c}`") for c in documents.columns])
 
 
 def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:

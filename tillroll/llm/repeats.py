@@ -131,18 +131,6 @@ class _Kinds:
         return row, mix(kind[row] ^ k.astype(np.uint64)), low, high, spans, common
 
 
-def _merged(rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Stretches of one row that touch or overlap, as one."""
-    order = np.lexsort((begin, rows))
-    rows, begin, end = rows[order], begin[order], end[order]
-    if not len(rows):
-        return rows, begin, end
-    reach = np.maximum.accumulate(end + rows * (1 << 40)) - rows * (1 << 40)
-    new = np.concatenate([[True], (rows[1:] != rows[:-1]) | (begin[1:] > reach[:-1])])
-    first = np.flatnonzero(new)
-    return rows[first], begin[first], reach[np.append(first[1:], len(rows)) - 1]
-
-
 def _batch(**columns: np.ndarray | None) -> pa.RecordBatch:
     """Columns of longs; hashes keep their bits, and None is a column of nulls."""
     size = next(len(x) for x in columns.values() if x is not None)
@@ -227,12 +215,19 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     return local.union(alike).union(partly)
 
 
-def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
+def _whole_characters(data: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Widen spans of UTF-8 bytes so that no character is cut in two."""
+    starts = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+    return starts[np.searchsorted(starts, begin, side="right") - 1], starts[np.searchsorted(starts, end)]
+
+
+def remove_repeats(documents: DataFrame, text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Add `kept`, the bytes of each text that no repeated window covers, `n_removed` and `n_spans`.
 
     Repeats are judged on the texts as given, so every copy of a passage goes. `n_spans` counts
     the stretches taken out. `documents` has doc_id; rows may share an id, or have none. Null
-    texts count as empty. Clashing columns are replaced.
+    texts count as empty. Clashing columns are replaced. With `whole_characters`, a character of
+    which a repeat covers some bytes goes too, so `kept` is valid UTF-8.
     """
     documents = replace_columns(documents, ["kept", "n_removed", "n_spans"])
     key = free_name(documents, "_doc")
@@ -252,6 +247,8 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
                     data = (value.as_py() or "").encode()
                     own = own.values if own.is_valid else None
                     begin, end = (own.field(c).to_numpy() if own is not None else np.zeros(0, np.int64) for c in ("begin", "end"))
+                    if whole_characters:
+                        begin, end = _whole_characters(data, begin, end)
                     _, begin, end = _merged(np.zeros(len(begin), np.int64), begin, end)
                     kept.append(b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)])))
                     removed.append(len(data) - len(kept[-1]))
