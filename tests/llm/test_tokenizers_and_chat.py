@@ -29,6 +29,8 @@ def test_byte_bpe_equals_the_library_and_comes_back(spark):
         text = ODD_TEXTS[row.doc_id] or ""
         assert np.frombuffer(row.token_ids, "<u4").tolist() == encoding.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
+    both = byte_bpe.encode(clashing, ranks, decoded="decoded").select(rows[0].__fields__).collect()
+    assert sorted(both) == sorted(rows)
     assert byte_bpe.encode(documents(spark, []), ranks).count() == 0
 
 

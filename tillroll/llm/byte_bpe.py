@@ -51,9 +51,11 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
 
 
 def encode(df: DataFrame, ranks_file: str, text: str = "text", ids: str = "token_ids",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
+           pattern: str = SPLIT_PATTERN, decoded: str | None = None) -> DataFrame:
     """Add the token ids of every whole text, as packed little-endian 32-bit integers.
 
+    With `decoded`, a column of that name has the bytes that the ids stand for, decoded by the same worker.
+
     No special tokens are recognised or added. A null or empty text has no ids (an empty
     value). Other columns stay; one already named `ids` is replaced.
     """
@@ -64,9 +66,15 @@ def encode(df: DataFrame, ranks_file: str, text: str = "text", ids: str = "token
         encoding = _encoding(ranks.value, pattern)
         packed = (b"".join(encoding.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
                            for piece in pieces(value or "")) for value in texts.to_pylist())
-        return [pa.array(packed, pa.binary())]
+        found = pa.array(packed, pa.binary())
+        return [found] if decoded is None else [found, _decoded(encoding, found)]
+
+    names = [ids] if decoded is None else [ids, decoded]
+    return add_columns(df, text, T.StructType([T.StructField(name, T.BinaryType()) for name in names]), compute)
+
 
-    return add_columns(df, text, T.StructType([T.StructField(ids, T.BinaryType())]), compute)
+def _decoded(encoding: tiktoken.Encoding, packed: pa.Array) -> pa.Array:
+    return pa.array([encoding.decode_bytes(np.frombuffer(value or b"", "<u4").tolist()) for value in packed.to_pylist()], pa.binary())
 
 
 def decode(df: DataFrame, ranks_file: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -78,9 +86,7 @@ def decode(df: DataFrame, ranks_file: str, ids: str = "token_ids", decoded: str
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(packed: pa.Array) -> list[pa.Array]:
-        encoding = _encoding(ranks.value, SPLIT_PATTERN)
-        return [pa.array([encoding.decode_bytes(np.frombuffer(value or b"", "<u4").tolist())
-                          for value in packed.to_pylist()], pa.binary())]
+        return [_decoded(_encoding(ranks.value, SPLIT_PATTERN), packed)]
 
     return add_columns(df, ids, T.StructType([T.StructField(decoded, T.BinaryType())]), compute)
 

@@ -46,9 +46,12 @@ def add_columns(df: DataFrame, text: str, schema: T.StructType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            part = None
             for part in slices(batch, at, STEP_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:width], *compute(part.column(at))], names=out.names)
-            pa.default_memory_pool().release_unused()  # or every Python worker would keep its largest batch's memory
+            # Python workers live on between tasks: hold no batch while the next one is read, and keep no free memory.
+            del batch, part
+            pa.default_memory_pool().release_unused()
 
     return fed.mapInArrow(run, out)
