@@ -47,8 +47,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and the text as the ids give it back."""
-    ranks_file = byte_bpe.default_ranks_file()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks_file).drop("text"), ranks_file)
+    decoded = byte_bpe.encode(docs, byte_bpe.default_ranks_file(), decoded="decoded")
     return decoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           "token_ids", F.col("decoded").cast("string").alias("text"))
 
