@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tillroll.llm.words import slices
 
 #: Bytes of text that one step of a Python worker holds at a time.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -32,7 +32,7 @@ def add_columns(df: DataFrame, text: str, schema: T.StructType,
                 compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """Add the columns of `schema`, computed from a text or binary column.
 
-    `compute` gets about a megabyte of values at a time, so memory stays bounded whatever
+    `compute` gets about STEP_BYTES of values at a time, so memory stays bounded whatever
     the batch; columns that already have one of the names are replaced.
     """
     kept = replace_columns(df, schema.names)
