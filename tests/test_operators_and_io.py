@@ -27,18 +27,30 @@ def scratch():
     return tempfile.mkdtemp(prefix="tillroll-test-run-")
 
 
-def test_ranged_rank_equals_single_task_rank(spark):
+@pytest.mark.parametrize("ranges", [None, 1, 7])
+def test_global_rank_equals_counting_by_hand(spark, ranges):
     rnd = random.Random(3)
     rows = [(f"k{i:05d}", None if rnd.random() < 0.05 else Decimal(rnd.choice([1, 3, 5, 5, 9])))
             for i in range(3000)]
     rows += [(f"hot{i:05d}", Decimal(5)) for i in range(2000)]      # one value held by many rows
     df = spark.createDataFrame(rows, "k string, v decimal(20,2)")
-    single = global_rank(df, "v", "k", "r", running_col="run", total_col="tot")
-    ranged = global_rank(df, "v", "k", "r", running_col="run", total_col="tot",
-                         ranges=7)
-    cols = ["k", "v", "r", "run", "tot"]
-    assert sorted(map(tuple, single.select(cols).collect())) == \
-        sorted(map(tuple, ranged.select(cols).collect()))
+    expected, running = [], Decimal(0)
+    ordered = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    total = sum(v or 0 for _, v in rows)
+    first_place = {}
+    for place, (k, v) in enumerate(ordered, start=1):
+        running += v or 0
+        expected.append((k, v, first_place.setdefault(v, place), running, total))
+    ranked = global_rank(df, "v", "k", "r", running_col="run", total_col="tot", ranges=ranges)
+    assert ranked.columns == ["k", "v", "r", "run", "tot"]
+    assert sorted(map(tuple, ranked.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_global_rank_by_other_weight_and_without_rows(spark):
+    df = spark.createDataFrame([("a", 1.5, 10), ("b", None, 5), ("c", 2.5, None)], "k string, v double, w int")
+    ranked = global_rank(df, "v", "k", "r", running_col="run", total_col="tot", weight="w").collect()
+    assert sorted((x.k, x.r, x.run, x.tot) for x in ranked) == [("a", 2, 10, 15), ("b", 3, 15, 15), ("c", 1, 0, 15)]
+    assert global_rank(df.limit(0), "v", "k", "r", running_col="run").count() == 0
 
 
 def test_defect_injection_is_repeatable_and_near_its_rate(spark, data_root):
@@ -242,17 +254,21 @@ def test_half_written_commit_record_is_replaced(spark, tmp_path):
     assert committed_batches(spark, str(tmp_path)) == {3: "three"}
 
 
-def test_exact_median_paths_agree_with_python(spark):
+def test_exact_medians_equal_sorted_medians(spark):
     import statistics
-    from tillroll.operators.profiling import exact_median, numeric_profile
+    from tillroll.operators.profiling import exact_medians
     rnd = random.Random(5)
-    for n in (1, 2, 7, 1000):
-        values = [Decimal(rnd.randint(-50, 50)) / 4 for _ in range(n)] + [None]
-        df = spark.createDataFrame([(v,) for v in values], "x decimal(10,2)")
-        expected = float(statistics.median([v for v in values if v is not None]))
-        assert numeric_profile(df, "t", ["x"]).first().median_value == expected
-        assert numeric_profile(df, "t", ["x"], one_task_limit=0).first().median_value == expected
-        assert exact_median(df, "x", ranges=5).first().median_value == expected
+    tables, expected = {}, {}
+    for n in (0, 1, 2, 7, 1000, 1001):
+        columns = {"x": [Decimal(rnd.randint(-50, 50)) / 4 for _ in range(n)],
+                   "far": [rnd.choice([0.0, 1e-9, 2e-9, 1.0, -1e300, 1e300, float("inf")]) * rnd.random() for _ in range(n)],
+                   "one": [7] * n, "halves": [1 if i % 2 else 10 ** 9 for i in range(n)]}
+        columns["far"] = [v if v == v else 0.0 for v in columns["far"]]
+        rows = [*zip(*columns.values()), (None, None, None, None)]
+        tables[f"t{n}"] = spark.createDataFrame(rows, "x decimal(10,2), far double, one int, halves long")
+        expected |= {(f"t{n}", c): float(statistics.median(v)) if v else None for c, v in columns.items()}
+    assert exact_medians(tables) == expected
+    assert exact_medians(tables, pieces=3) == expected
 
 
 def test_salted_join_equals_plain_join(spark):

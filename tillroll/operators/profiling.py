@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 from tillroll.functions.numeric import pct_half_up
-from tillroll.operators.ranking import global_rank
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -169,41 +168,70 @@ def reference_counts(child: DataFrame, column: str, parent: DataFrame, parent_co
         .alias("orphan_refs"))
 
 
-# Columns with more distinct values than this get their median without one-task merging.
-MEDIAN_IN_ONE_TASK_LIMIT = 1_000_000
+def exact_medians(tables: Mapping[str, DataFrame], pieces: int = 1000) -> dict[tuple[str, str], float | None]:
+    """The exact median of every column of the tables, by (table, column).
 
-
-def exact_median(df: DataFrame, column: str, ranges: int | None = None) -> DataFrame:
-    """One row: the exact median of a column's non-NULL values (mean of the two middle ones).
-
-    Values are reduced to (value, count) pairs, ordered and counted
-    cumulatively with `global_rank`, so no task has to hold every distinct
-    value; the middle positions are then read off the cumulative counts.
+    The median is the mean of the two middle non-NULL values, as double; None
+    without values. Each round counts the values in `pieces` equal parts of the
+    range that still holds a column's middle, then narrows that range to the
+    part around it, so a column of prices takes three or four rounds. A round
+    reads each table once for all its columns, and only the counts of the
+    parts are sent to the driver, whatever the number of rows or distinct values.
     """
-    values = df.select(F.col(column).cast(DoubleType()).alias("v")).filter(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).withColumn("neg", -F.col("v"))
-    ranked = global_rank(counts, "neg", "v", "_r", running_col="cum", total_col="total", weight="n",
-                         ranges=ranges)
-    lower = F.floor((F.col("total") + 1) / 2)
-    upper = F.floor(F.col("total") / 2) + 1
-    before = F.col("cum") - F.col("n")
-    hit_lower = (before < lower) & (lower <= F.col("cum"))
-    hit_upper = (before < upper) & (upper <= F.col("cum"))
-    return ranked.agg(((F.max(F.when(hit_lower, F.col("v"))) + F.max(F.when(hit_upper, F.col("v"))))
-                       / 2).alias("median_value"))
-
-
-def numeric_profile(df: DataFrame, table: str, columns: Sequence[str],
-                    one_task_limit: int = MEDIAN_IN_ONE_TASK_LIMIT) -> DataFrame:
-    """Per column over non-NULL values: min, max, mean, exact median, sample stddev, zeros.
-
-    The median averages the two middle values of an even count. Spark's exact
-    percentile merges every distinct value of a column in one task; it is
-    used only where a HyperLogLog estimate shows at most `one_task_limit`
-    distinct values, and `exact_median` handles the wider columns.
-    """
-    estimates = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns]).first()
-    wide = [c for c in columns if estimates[c] > one_task_limit]
+    medians: dict[tuple[str, str], float | None] = {(t, c): None for t, df in tables.items() for c in df.columns}
+    names = list(medians)
+    # Per open column: bounds of the middle, values below them, and the positions of the two middle values.
+    bounds: dict[int, tuple] = {i: (None, None, 0, None, None) for i in range(len(names))}
+    while bounds:
+        parts: dict[int, list] = {}
+        for row in _count_parts(tables, names, bounds, pieces).collect():
+            parts.setdefault(row.column, []).append(row)
+        narrowed = {}
+        for i, found in parts.items():
+            _, _, below, lower, upper = bounds[i]
+            if lower is None:
+                n = sum(p.n for p in found)
+                lower, upper = (n + 1) // 2, n // 2 + 1
+            low = None
+            for part in sorted(found, key=lambda p: p.part):
+                if low is None and lower <= below + part.n:
+                    if upper <= below + part.n and not part.one_value:
+                        narrowed[i] = (part.low, part.high, below, lower, upper)
+                        break
+                    low = part.high
+                if low is not None and upper <= below + part.n:
+                    medians[names[i]] = (low + part.low) / 2
+                    break
+                below += part.n
+        bounds = narrowed
+    return medians
+
+
+def _count_parts(tables: Mapping[str, DataFrame], names: Sequence[tuple[str, str]], bounds: Mapping[int, tuple],
+                 pieces: int) -> DataFrame:
+    """column, part, n, low, high, one_value: the values inside each column's bounds, counted by part of the range."""
+    def part(i: int) -> F.Column:
+        value = F.col(names[i][1]).cast(DoubleType())
+        low, high = bounds[i][:2]
+        if low is None:
+            return F.struct(F.lit(i).alias("column"), F.when(value.isNotNull(), 0).alias("part"), value.alias("value"))
+        # Halves keep the width finite; both ends get parts of their own, so every round sets values apart.
+        share = F.try_divide(value / 2 - low / 2, F.lit(high / 2 - low / 2))
+        inner = 1 + F.floor(F.coalesce(F.nanvl(share, F.lit(0.0)), F.lit(0.0)) * pieces).cast("int")
+        number = F.when(value == low, 0).when(value == high, pieces + 2).otherwise(inner)
+        return F.struct(F.lit(i).alias("column"), F.when(value.between(low, high), number).alias("part"),
+                        value.alias("value"))
+
+    stacked = [df.select(F.inline(F.array(*[part(i) for i in bounds if names[i][0] == table])))
+               for table, df in tables.items() if any(names[i][0] == table for i in bounds)]
+    return (union_all(stacked).filter(F.col("part").isNotNull()).groupBy("column", "part")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+            .withColumn("one_value", F.col("low") == F.col("high")))
+
+
+def numeric_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of the tables over non-NULL values: min, max, mean, exact median, sample stddev, zeros."""
+    medians = exact_medians(tables)
 
     def dbl(c: str) -> F.Column:
         return F.col(c).cast(DoubleType())
@@ -213,22 +241,15 @@ def numeric_profile(df: DataFrame, table: str, columns: Sequence[str],
         return (F.sum(F.col(c).cast(DecimalType(38, 4))).cast(DoubleType())
                 / F.count(F.col(c)))
 
-    def median(c: str) -> F.Column:
-        return F.lit(None).cast(DoubleType()) if c in wide else F.median(dbl(c))
+    def profile(table: str) -> DataFrame:
+        stats = {"min_value": lambda c: F.min(dbl(c)), "max_value": lambda c: F.max(dbl(c)),
+                 "mean_value": exact_mean,
+                 "median_value": lambda c: F.first(F.lit(medians[table, c]).cast(DoubleType())),
+                 "stddev_value": lambda c: F.stddev_samp(dbl(c)),
+                 "zero_count": lambda c: F.count_if(F.col(c) == 0)}
+        return _per_column(tables[table], table, stats)
 
-    stats = {"min_value": lambda c: F.min(dbl(c)), "max_value": lambda c: F.max(dbl(c)),
-             "mean_value": exact_mean, "median_value": median,
-             "stddev_value": lambda c: F.stddev_samp(dbl(c)),
-             "zero_count": lambda c: F.count_if(F.col(c) == 0)}
-    out = _per_column(df, table, stats, columns)
-    if not wide:
-        return out
-    medians = union_all(exact_median(df, c).select(F.lit(c).alias("column_name"),
-                                                   F.col("median_value").alias("_wide_median"))
-                        for c in wide)
-    return (out.join(medians, "column_name", "left")
-            .withColumn("median_value", F.coalesce("median_value", "_wide_median"))
-            .select("table_name", "column_name", *stats))
+    return union_all(profile(table) for table in tables)
 
 
 def approx_quantiles(df: DataFrame, table: str, columns: Sequence[str],

@@ -2,9 +2,10 @@
 
 A window without a partition sorts every row in a single task. `global_rank` instead
 range-partitions the rows on the ordering (ties broken by a unique column, so a large group
-of equal values can still be split), ranks and sums inside each range with windows, and adds
-per-range offsets. The offsets come from one summary row per range, so what reaches the
-driver and what is broadcast is bounded by the number of ranges, not by the data.
+of equal values can still be split) and writes them once. Windows then rank and sum inside
+each range, and per-range offsets shift the results. The offsets come from one summary row
+per range, so what reaches the driver and what is broadcast is bounded by the number of
+ranges, not by the data.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, LongType
 
 from tillroll.session import materialize
 
@@ -27,81 +28,57 @@ def global_rank(df: DataFrame, value: str, tie: str, rank_col: str,
     (value descending, tie ascending) up to and including the row;
     `total_col` holds the sum over all rows. NULL values sort last and tie
     with each other; a NULL weight adds nothing. `tie` must be unique.
+    Without `ranges`, Spark chooses their number from the size of the data.
     """
     weight = weight or value
-    base = materialize(df, "rank-input")
-    order = [F.col(value).desc_nulls_last(), F.col(tie).asc()]
-    nulls = base.filter(F.col(value).isNull())
-    ranked, non_null, total = _ranged_rank(base.filter(F.col(value).isNotNull()), value, tie,
-                                           rank_col, running_col, order, ranges, weight)
-    null_total = nulls.agg(F.sum(weight)).first()[0] if weight != value else None
-    if null_total is not None:
-        total = total + null_total
-    value_type = base.schema[weight].dataType
-    nulls = nulls.withColumn(rank_col, F.lit(non_null + 1).cast("int"))
+    by_value = F.col(value).desc_nulls_last()
+    order = [by_value, F.col(tie).asc_nulls_last()]
+    split = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    # Range bounds rest on a sample. Every later step, also one repeated after a lost executor, reads this one split.
+    ranged = materialize(split.withColumn("_range", F.spark_partition_id()), "ranked")
+
+    weight_type = df.schema[weight].dataType
+    if isinstance(weight_type, DecimalType):
+        sum_type, before = DecimalType(38, weight_type.scale), Decimal(0)
+    elif isinstance(weight_type, IntegralType):
+        sum_type, before = LongType(), 0
+    else:
+        sum_type, before = weight_type, 0.0
+
+    offsets, rows_before = [], 0
+    last_value, last_start = None, 0  # the value that ended the previous range, and the rows before its first copy
+    for r in _range_ends(ranged, value, weight):
+        tied = rows_before > 0 and r.first.value == last_value
+        first_start = last_start if tied else rows_before
+        offsets.append((r["_range"], rows_before, before, first_start))
+        last_start = first_start if r.last.value == r.first.value else rows_before + r.rows - r.last.n
+        last_value = r.last.value
+        rows_before += r.rows
+        before += r.weight or 0
+
+    offsets = df.sparkSession.createDataFrame(
+        offsets, f"_range int, _rows_before long, _before {sum_type.simpleString()}, _first_start long")
+    within = Window.partitionBy("_range")
+    added = {"_rank": F.rank().over(within.orderBy(by_value))}
     if running_col:
-        nulls = nulls.withColumn(running_col, F.lit(total).cast(ranked.schema[running_col].dataType))
-    out = ranked.unionByName(nulls)
+        running = F.sum(weight).over(within.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+        added["_running"] = F.coalesce(running.cast(sum_type), F.lit(0).cast(sum_type))
+    # The first value of a range may have copies in earlier ranges, where its rank begins.
+    start = F.when(F.col("_rank") == 1, F.col("_first_start")).otherwise(F.col("_rows_before"))
+    out = {rank_col: (start + F.col("_rank")).cast("int")}
+    if running_col:
+        out[running_col] = (F.col("_before") + F.col("_running")).cast(sum_type)
     if total_col:
-        out = out.withColumn(total_col, F.lit(total).cast(
-            DecimalType(38, value_type.scale) if isinstance(value_type, DecimalType) else value_type))
-    return out
+        out[total_col] = F.lit(before).cast(sum_type)
+    return (ranged.withColumns(added).join(F.broadcast(offsets), "_range")
+            .select(*[F.col(c) for c in df.columns if c not in out], *[c.alias(n) for n, c in out.items()]))
 
 
-def _ranged_rank(base: DataFrame, value: str, tie: str, rank_col: str,
-                 running_col: str | None, order, ranges: int | None, weight: str):
-    spark = base.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The range split rests on a sample; materializing it keeps every later
-    # step, and any recomputation after a lost executor, on the same split.
-    ranged = materialize(base.repartitionByRange(n, *order)
-                         .withColumn("_range", F.spark_partition_id()), "rank-ranges")
-    w = Window.partitionBy("_range").orderBy(*order)
-    local = (ranged.withColumn("_local_rank", F.rank().over(
-                 Window.partitionBy("_range").orderBy(F.col(value).desc())))
-             .withColumn("_local_sum", F.sum(weight).over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    stats = (local.groupBy("_range")
-             .agg(F.count(F.lit(1)).alias("cnt"), F.sum(weight).alias("total"),
-                  F.max(value).alias("first_v"), F.min(value).alias("last_v"),
-                  F.max("_local_rank").alias("last_rank"))
-             .orderBy("_range").collect())
-    value_type = base.schema[value].dataType
-    weight_type = base.schema[weight].dataType
-    is_decimal = isinstance(weight_type, DecimalType)
-    offsets = []
-    integral = weight_type.typeName() in ("integer", "long", "short", "byte")
-    start, before = 0, (Decimal(0) if is_decimal else 0 if integral else 0.0)
-    history: list = []
-    for row in stats:
-        # Rows with a value equal to this range's first value may sit at the
-        # end of earlier ranges; the tie group then starts there.
-        ties_before = 0
-        for prev in reversed(history):
-            if prev["last_v"] != row["first_v"]:
-                break
-            whole = prev["first_v"] == prev["last_v"]
-            ties_before += prev["cnt"] if whole else prev["cnt"] - prev["last_rank"] + 1
-            if not whole:
-                break
-        offsets.append((row["_range"], start, before, start - ties_before, row["first_v"]))
-        start += row["cnt"]
-        before += row["total"] if row["total"] is not None else 0
-        history.append(row)
-    sum_type = DecimalType(38, weight_type.scale) if is_decimal else LongType() \
-        if integral else weight_type
-    schema = StructType([StructField("_range", IntegerType()),
-                         StructField("_start", LongType()),
-                         StructField("_before", sum_type),
-                         StructField("_tie_start", LongType()),
-                         StructField("_first_v", value_type)])
-    offsets_df = spark.createDataFrame(offsets, schema=schema)
-    out = local.join(F.broadcast(offsets_df), "_range")
-    rank = F.when(F.col(value) == F.col("_first_v"), F.col("_tie_start") + 1) \
-        .otherwise(F.col("_start") + F.col("_local_rank"))
-    out = out.withColumn(rank_col, rank.cast("int"))
-    if running_col:
-        out = out.withColumn(running_col, F.col("_before") + F.col("_local_sum"))
-    out = out.drop("_range", "_local_rank", "_local_sum", "_start", "_before", "_tie_start",
-                   "_first_v")
-    return out, start, before
+def _range_ends(ranged: DataFrame, value: str, weight: str) -> list:
+    """Per range, in order: rows, their weight, and the first and last value with their number of copies."""
+    copies = ranged.groupBy("_range", F.col(value).alias("value")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weight"))
+    ends = F.struct("value", "n")  # NULL is the smallest value, so it comes last
+    return (copies.groupBy("_range").agg(F.sum("n").alias("rows"), F.sum("weight").alias("weight"),
+                                         F.max(ends).alias("first"), F.min(ends).alias("last"))
+            .orderBy("_range").collect())

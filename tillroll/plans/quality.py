@@ -128,7 +128,7 @@ def referential_integrity_report(m: RetailTables, null_customer_is_orphan: bool
 
 def numeric_profile(m: RetailTables) -> DataFrame:
     """Min, max, mean, median, sample standard deviation and zeros of money and quantity columns."""
-    return P.union_all(P.numeric_profile(m.table(t), t, cols) for t, cols in NUMERIC_COLUMNS.items())
+    return P.numeric_profiles({t: m.table(t).select(*cols) for t, cols in NUMERIC_COLUMNS.items()})
 
 
 def categorical_profile(m: RetailTables) -> DataFrame:
