@@ -131,6 +131,11 @@ def test_quarantine_lists_rules_in_order(spark, scratch):
     result = quarantine.ingest_orders(t.order_headers, t.customers, os.path.join(scratch, "target"),
                                       os.path.join(scratch, "held"))
     assert {r.outcome: r.rows for r in result.collect()} == {"passed": 1, "quarantined": 2}
+    again = quarantine.ingest_orders(t.order_headers.filter("order_id = 'BAD'"), t.customers,
+                                     os.path.join(scratch, "target"), os.path.join(scratch, "held2"))
+    assert {r.outcome: r.rows for r in again.collect()} == {"passed": 0, "quarantined": 1}
+    assert {r.outcome: r.rows for r in quarantine.runs(spark, os.path.join(scratch, "held")).collect()} == \
+        {"passed": 1, "quarantined": 2}
     held = {r.order_id: r.failed_rules for r in quarantine.quarantined(spark, os.path.join(scratch, "held")).collect()}
     assert held["BAD"] == ["missing_date", "bad_channel", "store_rule", "unknown_customer",
                            "negative_amount"]
@@ -326,3 +331,27 @@ def test_release_deletes_only_tables_written_by_materialize(spark, tmp_path):
     session.release(own, given)
     assert not os.path.exists(folder)
     assert given.count() == 4
+
+
+def test_a_hot_parent_is_checked_by_many_tasks(spark):
+    from tillroll.operators import steps
+    # Made-up orders: a third belong to one customer, some to none, some to an unknown one.
+    ids = ["HOT" if i % 3 == 0 else None if i % 7 == 0 else f"C{i % 40}" for i in range(3000)]
+    orders = spark.createDataFrame([(f"O{i}", c) for i, c in enumerate(ids)], "order_id string, customer_id string")
+    people = spark.createDataFrame([("HOT",), *((f"C{i}",) for i in range(30))], "customer_id string")
+    known = {"HOT", *(f"C{i}" for i in range(30))}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        kept = steps.drop_orphans(orders, people, "customer_id").withColumn("task", F.spark_partition_id()).collect()
+        cleared = steps.nullify_orphans(orders, people, "customer_id").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.order_id, r.customer_id) for r in kept) == \
+        sorted((f"O{i}", c) for i, c in enumerate(ids) if c in known)
+    assert {r.order_id: r.customer_id for r in cleared} == \
+        {f"O{i}": c if c in known else None for i, c in enumerate(ids)}
+    for rows in (kept, cleared):
+        assert len({r.task for r in rows if r.customer_id == "HOT"}) == 8

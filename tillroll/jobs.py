@@ -178,7 +178,7 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def retention_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw against cleaned row counts per table, with a total."""
     raw = RetailTables.load(spark, base_dir)
-    return cleaners.retention_summary(raw, cleaners.clean_tables(raw, materialize=False))
+    return cleaners.retention_summary(raw, cleaners.clean_tables(raw, annotations={}))
 
 
 def standardize_text(spark: SparkSession, base_dir: str) -> DataFrame:

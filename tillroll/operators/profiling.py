@@ -54,40 +54,30 @@ def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of every table: Spark type, non-null and null counts, null percent, distinct values.
 
-    All tables are unpivoted to (table, column, value as text) rows and
+    All tables are unpivoted to (column number, value as text) rows and
     grouped once with a single distinct count, so the plan stays small
     however many and however wide the tables are, and the partial aggregate
-    drops repeated values map-side. Text renders the values of one type one
-    to one, so distinct counts are exact. One weightless row per column keeps
-    the columns of an empty table in the report.
+    drops repeated values before the shuffle. Text renders the values of one
+    type one to one, so distinct counts are exact. Names and types join the
+    finished counts, one row per column.
     """
-    stacked = []
-    catalog = []
-    for name, df in tables.items():
-        stacked.append(df.select(F.explode(F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.lit(f.dataType.simpleString()).alias("data_type"),
-                     F.col(c).cast("string").alias("value"), F.lit(1).alias("w"))
-            for c, f in zip(df.columns, df.schema.fields)])).alias("s")).select("s.*"))
-        catalog += [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                             F.lit(f.dataType.simpleString()).alias("data_type"),
-                             F.lit(None).cast("string").alias("value"), F.lit(0).alias("w"))
-                    for f in df.schema.fields]
+    columns = [(i, table, f.name, f.dataType.simpleString())
+               for i, (table, f) in enumerate((t, f) for t, df in tables.items() for f in df.schema.fields)]
+    numbers = {(table, name): i for i, table, name, _ in columns}
+    cells = union_all(
+        df.select(F.inline(F.array(*[F.struct(F.lit(numbers[table, c]).alias("_column"),
+                                              F.col(c).cast("string").alias("value")) for c in df.columns])))
+        for table, df in tables.items())
+    counts = cells.groupBy("_column").agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("filled"),
+                                          F.count_distinct("value").alias("distinct_values"))
     spark = next(iter(tables.values())).sparkSession
-    rows = union_all(stacked).unionByName(
-        spark.range(1).select(F.explode(F.array(*catalog)).alias("s")).select("s.*"))
-    counts = (rows.groupBy("table_name", "column_name", "data_type")
-              .agg(F.sum("w").cast("bigint").alias("row_count"),
-                   F.sum(F.when(F.col("value").isNotNull(), F.col("w"))).cast("bigint")
-                   .alias("non_null_count"),
-                   F.count_distinct("value").alias("distinct_count")))
-    non_null = F.coalesce(F.col("non_null_count"), F.lit(0).cast("bigint"))
-    nulls = F.col("row_count") - non_null
-    return counts.select(
-        "table_name", "column_name", "data_type", non_null.alias("non_null_count"),
-        nulls.alias("null_count"),
-        F.coalesce(pct_half_up(nulls, "row_count"), F.lit(0.0)).alias("null_pct"),
-        "distinct_count")
+    names = spark.createDataFrame(columns, "_column int, table_name string, column_name string, data_type string")
+    counted = names.join(counts, "_column", "left").fillna(0, ["rows", "filled", "distinct_values"])
+    nulls = F.col("rows") - F.col("filled")
+    return counted.select(
+        "table_name", "column_name", "data_type", F.col("filled").alias("non_null_count"), nulls.alias("null_count"),
+        F.coalesce(pct_half_up(nulls, "rows"), F.lit(0.0)).alias("null_pct"),
+        F.col("distinct_values").alias("distinct_count"))
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:

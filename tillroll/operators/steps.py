@@ -22,6 +22,7 @@ from tillroll.operators.cleaning import first_per_key, has_parent
 from tillroll.operators.cleaning import impute_by_group_ratio as _impute
 from tillroll.operators.cleaning import lookup
 from tillroll.operators.cleaning import nullify_orphans as _nullify_orphans
+from tillroll.operators.skew import salted_join
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
@@ -162,14 +163,17 @@ def clip_lower(df: DataFrame, columns: Iterable[str], bound: int = 0) -> DataFra
 
 
 def drop_orphans(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Keep rows whose `key` exists in the parent; NULL keys go."""
+    """Keep rows whose `key` exists in the parent; NULL keys go.
+
+    A key held by more than 1% of the rows is spread over several tasks (`operators.skew`).
+    """
     parents = parent.select(F.col(parent_key or key).alias(key)).distinct()
-    return df.join(parents, key, "left_semi")
+    return salted_join(df, parents, key, "left_semi")
 
 
 def nullify_orphans(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Keep every row but clear a `key` that has no parent row."""
-    return _nullify_orphans(df, key, parent, parent_key or key, "orphan").drop("_changed_orphan")
+    """Keep every row but clear a `key` that has no parent row; hot keys are spread as in `drop_orphans`."""
+    return _nullify_orphans(df, key, parent, parent_key or key, "orphan", salt_hot=True).drop("_changed_orphan")
 
 
 def recompute_line_total(df: DataFrame, price: str = "unit_price", quantity: str = "quantity",
@@ -182,4 +186,4 @@ def recompute_line_total(df: DataFrame, price: str = "unit_price", quantity: str
 
 def mark_parents(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean `flag`: the row's key exists in the parent (NULL keys never do)."""
-    return has_parent(df, key, parent, key, flag)
+    return has_parent(df, key, parent, key, flag, salt_hot=True)

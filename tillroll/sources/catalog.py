@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.contract import CLEAN_SCHEMAS, DEFAULTS, DIMENSIONS, FACTS, TABLE_NAMES
+from tillroll.operators.profiling import reference_counts
 from tillroll.tables import RetailTables
 
 
@@ -65,9 +66,7 @@ def row_counts_in(spark: SparkSession, database: str, tables: list[str]) -> Data
 
 
 def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    return (child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-            .agg(F.count(F.lit(1)).alias("value")))
+    return reference_counts(child, column, parent, parent_column).select(F.col("orphan_refs").alias("value"))
 
 
 def post_load_checks(spark: SparkSession, database: str) -> DataFrame:

@@ -11,12 +11,14 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.contract import CHANNELS, ORDER_STATUSES, PAYMENT_METHODS
 from tillroll.functions.text import canonical
 from tillroll.operators.cleaning import has_parent
+from tillroll.operators.skew import hot_keys
+from tillroll.session import materialize, release
 
 AS_OF = dt.date(2025, 7, 1)
 
@@ -32,7 +34,8 @@ def check_orders(orders: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF
     case and surrounding white space (PayPal and Paypal both pass). The store
     and marketplace rules read the channel the same way.
     """
-    rows = has_parent(orders.distinct(), "customer_id", customers, "customer_id", "_known")
+    rows = has_parent(orders.distinct(), "customer_id", customers, "customer_id", "_known",
+                      salt_hot=hot_keys(orders, "customer_id"))
     channel = canonical("channel", CHANNELS)
     in_store = F.coalesce(channel == "In-Store", F.lit(False))
     marketplace = F.coalesce(channel == "Marketplace", F.lit(False))
@@ -59,26 +62,31 @@ def ingest_orders(orders: DataFrame, customers: DataFrame, target_dir: str, quar
                   as_of: dt.date = AS_OF, mode: str = "append") -> DataFrame:
     """Write passing rows to the target and failing rows (with their rules) to quarantine.
 
-    The checked rows are written once to a new folder in the quarantine
-    folder's staging area and both outputs are split from that copy, so the
-    checks run once.
-    Returns outcome ('passed' or 'quarantined') and rows for this run.
+    The checked rows are written once and both outputs are split from that
+    copy, so the checks run once; the copy is deleted at the end. Every run
+    adds its row counts to the runs table (see `runs`).
+    Returns this run's run_id, outcome ('passed' or 'quarantined') and rows.
     """
     spark = orders.sparkSession
-    checked = check_orders(orders, customers, as_of)
-    staged_path = os.path.join(quarantine_dir, "_staged", f"run-{uuid.uuid4().hex}")
-    checked.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    passed = staged.filter(F.size("failed_rules") == 0).drop("failed_rules")
-    failed = staged.filter(F.size("failed_rules") > 0)
-    passed.write.mode(mode).parquet(target_dir)
-    failed.write.mode(mode).parquet(os.path.join(quarantine_dir, "rows"))
-    return (staged.groupBy(F.when(F.size("failed_rules") == 0, "passed").otherwise("quarantined")
-                           .alias("outcome"))
-            .agg(F.count(F.lit(1)).alias("rows")))
-
-
-def quarantined(spark, quarantine_dir: str) -> DataFrame:
+    run_id = uuid.uuid4().hex
+    checked = materialize(check_orders(orders, customers, as_of), "checked-orders")
+    passes = F.size("failed_rules") == 0
+    checked.filter(passes).drop("failed_rules").write.mode(mode).parquet(target_dir)
+    checked.filter(~passes).write.mode(mode).parquet(os.path.join(quarantine_dir, "rows"))
+    counts = checked.agg(F.count_if(passes).alias("passed"), F.count_if(~passes).alias("quarantined"))
+    counts.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("ran_at"), F.inline(F.array(*[
+        F.struct(F.lit(outcome).alias("outcome"), F.col(outcome).alias("rows")) for outcome in counts.columns
+    ]))).write.mode("append").parquet(os.path.join(quarantine_dir, "runs"))
+    release(checked)
+    return runs(spark, quarantine_dir).filter(F.col("run_id") == run_id).select("run_id", "outcome", "rows")
+
+
+def runs(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """run_id, ran_at, outcome and rows of every ingestion run."""
+    return spark.read.parquet(os.path.join(quarantine_dir, "runs"))
+
+
+def quarantined(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """order_id, extracted_at and failed_rules of the quarantined rows."""
     return spark.read.parquet(os.path.join(quarantine_dir, "rows")).select(
         "order_id", "extracted_at", "failed_rules")
