@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.text import standardize
 from tillroll.operators import defects
-from tillroll.plans import (cleaners, customers, forecast, identity, products, quality, reps,
-                            revenue, validation)
+from tillroll.plans import (accounts, cleaners, customers, forecast, identity, mart, products, quality,
+                            reps, revenue, validation)
 from tillroll.session import scratch_path
 from tillroll.sources import catalog, csv, layout
 from tillroll.streaming import quarantine
@@ -57,6 +57,7 @@ late_arrivals = _on_tables(revenue.late_arrivals)
 marketplace_revenue = _on_tables(revenue.marketplace_revenue)
 store_performance = _on_tables(revenue.store_performance)
 net_revenue_by_region = _on_tables(revenue.net_revenue_by_region)
+monthly_kpi_scorecard = _on_tables(revenue.monthly_kpi_scorecard)
 net_revenue_by_rep = _on_tables(reps.net_revenue_by_rep)
 customer_retention_rate = _on_tables(customers.customer_retention_rate)
 
@@ -236,6 +237,17 @@ def clean_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaners.clean_all(RetailTables.load(spark, base_dir), out, mode="overwrite")
 
 
+def build_sales_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean all tables, then write the line-level sales facts and their dimensions; returns the facts."""
+    clean = cleaners.clean_tables(RetailTables.load(spark, base_dir))
+    return mart.build_sales_mart(clean, scratch_path(spark, "sales-mart"))
+
+
+def merge_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge accounts that share an email, moving their orders and returns; returns the surviving accounts."""
+    return accounts.merge_customer_accounts(RetailTables.load(spark, base_dir), scratch_path(spark, "merged-accounts"))
+
+
 def write_clean_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the seven tables as CSV folders and report rows written per table."""
     out = scratch_path(spark, "csv-export")

@@ -644,3 +644,59 @@ SELECT q.store_id, revenue_year, revenue_quarter, s.store_type, s.region, total_
             AS INTEGER) AS region_rank
 FROM q JOIN stores s ON s.store_id = q.store_id
 """
+
+
+def monthly_kpi_scorecard(m: RetailTables) -> DataFrame:
+    """The management KPIs per month, net of discounts and refunds, with the change on the year before.
+
+    A month is listed if it has a sold order or a processed refund. Units and cost of goods cover the lines of
+    gross revenue, at current catalog cost (0 where unknown). Ratios are NULL where their divisor is 0 or missing.
+    """
+    month = month_label("order_date").alias("order_month")
+    amounts = net_amounts(m).withColumn("order_month", month)
+    orders = amounts.groupBy("order_month").agg(F.count_if("sold").alias("order_count"))
+    # Lines are added up per month and product before they meet the catalog, so a best seller is one row a month.
+    sold = unique_orders(with_status(m.order_headers, SALES_STATUSES).filter(F.col("order_date").isNotNull()))
+    goods = (m.order_items.join(sold.select("order_id", month), "order_id")
+             .groupBy("order_month", "product_id").agg(F.sum("quantity").alias("units"))
+             .join(m.products.select("product_id", "unit_cost"), "product_id", "left")
+             .groupBy("order_month").agg(F.sum("units").alias("units_sold"),
+                                         F.sum(F.col("units") * F.col("unit_cost")).alias("cost_of_goods")))
+    kpis = (sum_net_amounts(amounts, "order_month").join(orders, "order_month").join(goods, "order_month", "left")
+            .withColumns({"units_sold": F.coalesce("units_sold", F.lit(0)).cast("bigint"),
+                          "cost_of_goods": F.coalesce("cost_of_goods", F.lit(0)).cast(MONEY),
+                          "_month": F.substring("order_month", 1, 4).cast("int") * 12
+                          + F.substring("order_month", 6, 2).cast("int")}))
+    net = F.col("net_revenue").cast("double")
+    year_ago = F.first(net).over(Window.orderBy("_month").rangeBetween(-12, -12))
+    return (kpis.withColumn("_last", year_ago).select(
+        "order_month", "order_count", "units_sold", "gross_revenue", "order_discounts", "refunds", "net_revenue",
+        "cost_of_goods", F.try_divide(net, F.col("order_count").cast("double")).alias("avg_order_value"),
+        F.try_divide((F.col("net_revenue") - F.col("cost_of_goods")).cast("double") * 100, net).alias("gross_margin_pct"),
+        F.try_divide((net - F.col("_last")) * 100, F.col("_last")).alias("net_yoy_pct"))
+        .orderBy("order_month"))
+
+
+MONTHLY_KPI_SCORECARD_SQL = """
+WITH o AS (SELECT order_id, any_value(order_date) AS order_date, any_value(order_status) AS order_status,
+                  any_value(discount_amount) AS discount_amount
+           FROM order_headers WHERE order_date IS NOT NULL GROUP BY order_id),
+sold AS (SELECT *, strftime(order_date, '%Y-%m') AS m FROM o WHERE order_status IN ('Completed', 'Shipped')),
+per_order AS (SELECT m, count(*) AS orders, coalesce(sum(discount_amount), 0) AS discounts FROM sold GROUP BY m),
+per_line AS (SELECT m, sum(line_total) AS gross, sum(quantity) AS units, sum(quantity * unit_cost) AS cost
+             FROM sold JOIN order_items i USING (order_id)
+             LEFT JOIN (SELECT product_id, unit_cost FROM products) p ON p.product_id = i.product_id GROUP BY m),
+per_refund AS (SELECT strftime(order_date, '%Y-%m') AS m, coalesce(sum(refund_amount), 0) AS refunds
+               FROM o JOIN returns USING (order_id) WHERE refund_status = 'Processed' GROUP BY 1),
+months AS (SELECT m AS order_month, coalesce(orders, 0) AS order_count, coalesce(units, 0) AS units_sold,
+                  coalesce(gross, 0) AS gross_revenue, coalesce(discounts, 0) AS order_discounts,
+                  coalesce(refunds, 0) AS refunds,
+                  coalesce(gross, 0) - coalesce(discounts, 0) - coalesce(refunds, 0) AS net_revenue,
+                  coalesce(cost, 0) AS cost_of_goods
+           FROM per_order FULL JOIN per_line USING (m) FULL JOIN per_refund USING (m))
+SELECT a.*, CAST(a.net_revenue AS DOUBLE) / nullif(a.order_count, 0) AS avg_order_value,
+       CAST(a.net_revenue - a.cost_of_goods AS DOUBLE) / nullif(CAST(a.net_revenue AS DOUBLE), 0) * 100 AS gross_margin_pct,
+       CAST(a.net_revenue - b.net_revenue AS DOUBLE) / nullif(CAST(b.net_revenue AS DOUBLE), 0) * 100 AS net_yoy_pct
+FROM months a LEFT JOIN months b
+  ON b.order_month = strftime(CAST(a.order_month || '-01' AS DATE) - INTERVAL 1 YEAR, '%Y-%m')
+"""

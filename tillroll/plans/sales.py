@@ -69,8 +69,8 @@ def sales_lines(order_headers: DataFrame, order_items: DataFrame,
 def net_amounts(m: RetailTables) -> DataFrame:
     """One row per dated order that was sold or had a refund: its gross revenue, discount and refunds.
 
-    Only sold orders have gross revenue and a discount; Processed refunds count whatever
-    the order's status. Missing amounts are 0.
+    Only orders marked `sold` have gross revenue and a discount; Processed refunds count
+    whatever the order's status. Missing amounts are 0.
     """
     refunds = (m.returns.filter(F.col("refund_status") == "Processed").groupBy("order_id")
                .agg(F.sum(F.col("refund_amount").cast(MONEY)).alias("refunds"), F.lit(True).alias("_refunded")))
@@ -78,7 +78,7 @@ def net_amounts(m: RetailTables) -> DataFrame:
               .join(line_totals_per_order(m.order_items), "order_id", "left").join(refunds, "order_id", "left"))
     sold, zero = F.col("order_status").isin(list(SALES_STATUSES)), F.lit(0).cast(MONEY)
     return orders.filter(sold | F.col("_refunded")).select(
-        "order_id", "order_date", "customer_id", "sales_rep_id",
+        "order_id", "order_date", "customer_id", "sales_rep_id", sold.alias("sold"),
         F.coalesce(F.when(sold, F.col("revenue")), zero).cast(MONEY).alias("gross_revenue"),
         F.coalesce(F.when(sold, F.col("discount_amount")), zero).cast(MONEY).alias("order_discounts"),
         F.coalesce("refunds", zero).cast(MONEY).alias("refunds"))
