@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.text import standardize
 from tillroll.operators import defects
-from tillroll.plans import (accounts, cleaners, customers, forecast, identity, mart, products, quality,
-                            reps, revenue, validation)
+from tillroll.plans import (accounts, changes, cleaners, cube, customers, forecast, identity, mart, products,
+                            quality, reps, revenue, validation)
 from tillroll.session import scratch_path
 from tillroll.sources import catalog, csv, layout
 from tillroll.streaming import quarantine
@@ -243,6 +243,17 @@ def build_sales_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return mart.build_sales_mart(clean, scratch_path(spark, "sales-mart"))
 
 
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return monthly sales for every combination of region, category, channel and team."""
+    return cube.sales_cube(RetailTables.load(spark, base_dir), scratch_path(spark, "sales-cube"))
+
+
+def cleaning_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean all tables, then write and return the log of removed rows and changed values."""
+    raw = RetailTables.load(spark, base_dir)
+    return changes.cleaning_change_log(raw, cleaners.clean_tables(raw), scratch_path(spark, "change-log"))
+
+
 def merge_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge accounts that share an email, moving their orders and returns; returns the surviving accounts."""
     return accounts.merge_customer_accounts(RetailTables.load(spark, base_dir), scratch_path(spark, "merged-accounts"))
