@@ -87,7 +87,7 @@ SALES_CUBE_SQL = """
 WITH o AS (SELECT order_id, any_value(order_date) AS order_date, any_value(channel) AS channel,
                   any_value(customer_id) AS customer_id, any_value(sales_rep_id) AS sales_rep_id
            FROM order_headers WHERE order_status IN ('Completed', 'Shipped') AND order_date IS NOT NULL GROUP BY order_id),
-s AS (SELECT strftime(order_date, '%Y-%m') AS order_month, region, category, channel, team, order_id, o.customer_id,
+s AS (SELECT strftime(order_date, '%Y-%m') AS order_month, c.region, category, channel, team, order_id, o.customer_id,
              quantity, line_total
       FROM o JOIN order_items i USING (order_id) LEFT JOIN customers c ON c.customer_id = o.customer_id
       LEFT JOIN products p ON p.product_id = i.product_id LEFT JOIN sales_reps r ON r.sales_rep_id = o.sales_rep_id)
