@@ -81,6 +81,35 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontaminate.decontaminate(documents, tests.limit(0)).count() == len(texts)
 
 
+def test_overlaps_equal_brute_force(spark):
+    # Made-up items of every length; texts hold them with up to four words replaced, cut short, or alone.
+    rng = np.random.default_rng(3)
+    items = [[f"q{w}" for w in rng.integers(0, 400, n)] for n in [*range(1, 16), 13, 13, 20, 30]]
+    texts = []
+    for item in items:
+        for replaced in (0, 1, 2, 3, 3, 3, 4):
+            copy = list(item)
+            for at in rng.choice(len(item), min(replaced, len(item)), replace=False):
+                copy[at] = "other"
+            texts += [copy, [f"x{w}" for w in rng.integers(0, 99, 20)] + copy + ["end"] * int(rng.integers(0, 3))]
+        texts += [item[:10], item[2:]]
+
+    def best(text, item):
+        if len(item) < 5:
+            return len(item) if text == item else 0
+        return max(sum(text[shift + i:shift + i + 1] == [item[i]] for i in range(first, min(first + 13, len(item))) if shift + i >= 0)
+                   for shift in range(-len(item), len(text)) for first in range(max(1, len(item) - 12)))
+
+    expected = {(t, i): equal for t, text in enumerate(texts) for i, item in enumerate(items)
+                if set(text) & set(item) for equal in [best(text, item)] if equal >= min(10, len(item))}
+    documents = spark.createDataFrame([(t, " ".join(text)) for t, text in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(item), "?") for i, item in enumerate(items)], "item_id long, text string, doc_id string")
+    found = {(r.doc_id, r.item_id): r.equal_words for r in decontaminate.find_overlaps(documents, tests).collect()}
+    assert found == expected
+    twice = decontaminate.find_overlaps(documents.unionByName(documents), tests)
+    assert {(r.doc_id, r.item_id): r.equal_words for r in twice.collect()} == expected and twice.count() == len(expected)
+
+
 def test_decontamination_judges_rows_whatever_their_ids(spark):
     item = " ".join(f"q{i}" for i in range(30))
     rows = [(1, item, 5), (1, "clean", 5), (None, item, 5), (None, "clean", 5), (2, item, 5), (2, item, 5), (None, None, 5)]

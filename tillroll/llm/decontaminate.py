@@ -19,10 +19,13 @@ from tillroll.llm.columns import free_name
 from tillroll.llm.words import PUNCTUATION_AND_BLANKS, mix, slices, word_hashes
 from tillroll.session import materialize
 
-#: Seeds over a window of words: 1 counts, 0 is ignored.
-SEEDS = ("110100110011", "111010010111", "101101001101")
 #: A passage is copied if, of so many aligned words in a row, at least so many are equal.
 WINDOW_WORDS, EQUAL_WORDS = 13, 10
+#: Seeds over a window of words: 1 counts, 0 is ignored. Wherever the words of a copied passage
+#: were replaced, at least one of the seeds lies on equal words only.
+SEEDS = ("11111", "110111", "111101", "110010101")
+#: Texts with fewer words than this are shorter than every seed and are hashed as a whole.
+SHORTEST_SEED = min(map(len, SEEDS))
 
 
 def _seed_hashes(words: np.ndarray, starts: np.ndarray, seed: str) -> tuple[np.ndarray, np.ndarray]:
@@ -41,12 +44,26 @@ def _seed_hashes(words: np.ndarray, starts: np.ndarray, seed: str) -> tuple[np.n
     return at, mix(rolled[at])
 
 
+def _whole_hashes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where texts too short for any seed begin, and the hashes of all their words."""
+    sizes = np.diff(starts)
+    short = np.flatnonzero((sizes > 0) & (sizes < SHORTEST_SEED))
+    rolled = sizes[short].astype(np.uint64)
+    for k in range(SHORTEST_SEED - 1):
+        longer = sizes[short] > k
+        rolled[longer] = rolled[longer] * np.uint64(0xD6E8FEB86659FD93) + words[starts[short[longer]] + k]
+    return starts[short], mix(rolled)
+
+
+def _all_hashes(words: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [*(_seed_hashes(words, starts, seed) for seed in SEEDS), _whole_hashes(words, starts)]
+
+
 def _test_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, 1):
             words, starts = word_hashes(part.column(1), PUNCTUATION_AND_BLANKS)
-            for seed in SEEDS:
-                at, hashes = _seed_hashes(words, starts, seed)
+            for at, hashes in _all_hashes(words, starts):
                 item = np.searchsorted(starts, at, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(item)), pa.array(hashes.view(np.int64)), pa.array(at - starts[item])],
@@ -65,8 +82,10 @@ def find_overlaps(documents: DataFrame, tests: DataFrame) -> DataFrame:
     """Pairs (doc_id, item_id, equal_words): texts that hold a passage of a test item.
 
     `documents` has doc_id and text, `tests` item_id and text; other columns are ignored.
-    Words are compared without case and punctuation. Null and empty texts, and items with
-    fewer words than a seed (12), match nothing. Repeated ids give one pair each.
+    Words are compared without case and punctuation. Of 13 words in a row, 10 must be equal;
+    of an item with fewer words than that, 10 or all. Items of one to four words say too little
+    to be told from chance inside a text, so only a text of the same words matches them. Null and
+    empty texts match nothing. Repeated ids give one pair each.
     """
     spark = documents.sparkSession
     numbered = materialize(tests.select(F.monotonically_increasing_id().alias("test_row"), "item_id", F.lower("text").alias("text")), "tests")
@@ -79,7 +98,7 @@ def find_overlaps(documents: DataFrame, tests: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, 1):
                 words, starts = word_hashes(part.column(1), PUNCTUATION_AND_BLANKS)
-                hits = [(at[keep], hashes[keep]) for at, hashes in (_seed_hashes(words, starts, s) for s in SEEDS)
+                hits = [(at[keep], hashes[keep]) for at, hashes in _all_hashes(words, starts)
                         for keep in [may_hold(known.value, hashes)]]
                 at, hashes = (np.concatenate(x) for x in zip(*hits))
                 if not len(at):
@@ -116,8 +135,9 @@ def find_overlaps(documents: DataFrame, tests: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.greatest(F.size("equal") - WINDOW_WORDS + 1, F.lit(1))),
         lambda i: F.aggregate(F.slice("equal", i, F.lit(WINDOW_WORDS)), F.lit(0), lambda a, b: a + b)))
     return aligned.join(found.select("region", "doc_id", "words"), "region").join(test_words, "test_row") \
-        .withColumn("equal", equal).select("doc_id", "item_id", best.alias("equal_words")) \
-        .where(F.col("equal_words") >= EQUAL_WORDS) \
+        .withColumn("equal", equal).select("doc_id", "item_id", best.alias("equal_words"),
+                                           F.least(F.size("equal"), F.lit(EQUAL_WORDS)).alias("needed")) \
+        .where(F.col("equal_words") >= F.col("needed")) \
         .groupBy("doc_id", "item_id").agg(F.max("equal_words").alias("equal_words"))
 
 
