@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import katz, kneser_ney
@@ -57,6 +58,27 @@ def test_classifier_keeps_good_and_rejects_junk(spark, data_root):
     assert all(shares[k] < 0.1 for k in ("table", "symbols", "repetition")), shares
 
 
+def test_classifier_learns_from_every_training_text(spark):
+    # Made-up texts of one word each: a text is likelier than a strange one only if the model was trained on it.
+    documents = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.concat(F.lit("word"), "id").alias("text"))
+    labels = documents.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    trained = F.xxhash64(F.lit(1), "doc_id") % 2 == 0
+    found = kneser_ney.classify(documents, labels).groupBy(trained.alias("trained")).agg(
+        F.min("perplexity").alias("least"), F.max("perplexity").alias("most")).collect()
+    most, least = next(r.most for r in found if r.trained), next(r.least for r in found if not r.trained)
+    assert most < 0.5 * least
+
+
+def test_classifier_scores_rare_ngrams_like_frequent_ones(spark):
+    # Made-up texts; with the larger share most n-grams are joined from the table.
+    texts = spark.createDataFrame([("a b c a b d",), ("a b c",), ("d e a b",), (None,), ("",)], "text string")
+    toxic = spark.createDataFrame([("you e",), ("a e",)], "text string")
+    asked = spark.createDataFrame([(1, "a b c"), (2, "e you x a b d"), (3, ""), (4, None)], "doc_id long, text string")
+    held, joined = ([(r.perplexity, r.toxicity) for r in kneser_ney.perplexity(asked, *kneser_ney.train(texts, toxic, share)).orderBy("doc_id").collect()]
+                    for share in (1e-6, 0.15))
+    assert np.allclose(held, joined, rtol=1e-5)
+
+
 def test_classifier_without_labels_or_texts_keeps_everything(spark):
     documents = spark.createDataFrame([(1, None, None, 5), (2, "en", "", 6), (3, "en", "x", 7)], "doc_id long, lang string, text string, keep int")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
