@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 from decimal import Decimal
 
@@ -355,3 +356,11 @@ def test_a_hot_parent_is_checked_by_many_tasks(spark):
         {f"O{i}": c if c in known else None for i, c in enumerate(ids)}
     for rows in (kept, cleared):
         assert len({r.task for r in rows if r.customer_id == "HOT"}) == 8
+
+
+def test_csv_parts_have_a_bounded_number_of_rows(spark, tmp_path):
+    path = str(tmp_path / "export")
+    rows = csv.ROWS_PER_FILE + 1
+    assert csv.write_csv(spark.range(rows).coalesce(1), path) == rows
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 2
+    assert csv.read_raw_csv(spark, path).count() == rows

@@ -3,7 +3,7 @@
 Raw files are read with an explicit all-text schema taken from the header, so
 nothing is inferred and no value is altered before cleaning. Cleaned exports
 are folders of CSV parts (one header per part), never coalesced to one file,
-so writing scales with the cluster.
+so writing scales with the cluster, and cut to a bounded number of rows, so reading does too.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multi
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+#: Most rows of one CSV part. Quoted values may span lines, so a part can't be split on reading: one task reads it whole.
+ROWS_PER_FILE = 500_000
+
 
 # Spark writes an empty string as "" and NULL as an empty field; on reading, the quoted
 # empty comes back as this marker first, so it can be told apart from NULL.
@@ -78,7 +81,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    observed.write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return int(seen.get["rows"])
 
 
