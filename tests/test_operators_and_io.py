@@ -364,3 +364,10 @@ def test_csv_parts_have_a_bounded_number_of_rows(spark, tmp_path):
     assert csv.write_csv(spark.range(rows).coalesce(1), path) == rows
     assert len(list((tmp_path / "export").glob("*.csv"))) == 2
     assert csv.read_raw_csv(spark, path).count() == rows
+
+
+def test_buyer_estimate_keeps_no_sketch_per_order(spark, sf0001):
+    plan = customers.approx_distinct_buyers_by_month(RetailTables.load(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    aggregates = re.findall(r"keys=\[([^\]]*)\], functions=\[([^\n]*)", plan)
+    sketched = [keys for keys, functions in aggregates if "approx_count_distinct" in functions]
+    assert sketched and not any("order_id" in keys for keys in sketched)

@@ -269,11 +269,12 @@ def new_vs_returning_revenue(m: RetailTables) -> DataFrame:
 
 def approx_distinct_buyers_by_month(m: RetailTables, rsd: float = 0.01) -> DataFrame:
     """Per month: an estimate of distinct buyers (HyperLogLog++) and the exact order count."""
-    orders = _known_orders(m).filter(F.col("order_date").isNotNull())
-    return (orders.groupBy(month_label("order_date").alias("order_month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_buyers"),
-                 F.count_distinct("order_id").alias("order_count"))
-            .orderBy("order_month"))
+    orders = _known_orders(m).filter(F.col("order_date").isNotNull()) \
+        .select(month_label("order_date").alias("order_month"), "customer_id", "order_id")
+    # Apart, as one aggregate of both would hold a sketch of many KB per order instead of one per month.
+    buyers = orders.groupBy("order_month").agg(F.approx_count_distinct("customer_id", rsd).alias("approx_buyers"))
+    counts = orders.groupBy("order_month").agg(F.count_distinct("order_id").alias("order_count"))
+    return buyers.join(counts, "order_month").orderBy("order_month")
 
 
 # Reference SQL (DuckDB) for the reports above.
