@@ -36,3 +36,8 @@ def test_facts_are_not_computed_to_find_hot_products(spark, monkeypatch):
     monkeypatch.setattr(skew, "hot_keys", lambda df, *_: searched.append(df.columns) or [])
     mart.sales_facts(_sales(spark))
     assert searched and not any("order_discount" in columns for columns in searched)
+
+
+def test_change_log_shuffles_each_table_once(spark, plan_of):
+    t = _sales(spark)
+    assert plan_of(changes.table_changes(t.order_items, t.order_items, "order_items")).count("Exchange hashpartitioning") == 2

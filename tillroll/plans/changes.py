@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.contract import CLEAN_SCHEMAS, TABLE_NAMES
 from tillroll.operators.profiling import union_all
+from tillroll.operators.skew import gather
 from tillroll.plans.cleaners import CLEAN_NAMES, CLEANED_TABLES_CTE
 from tillroll.tables import RetailTables
 
@@ -24,7 +25,9 @@ def table_changes(raw: DataFrame, clean: DataFrame, table: str) -> DataFrame:
     """
     key, *columns = [f.name for f in CLEAN_SCHEMAS[table].fields]
     types = {f.name: f.dataType for f in CLEAN_SCHEMAS[table].fields}
-    before = raw.select(*[F.col(c).cast(types[c]).alias(c) for c in (key, *columns)]).distinct()
+    before = raw.select(*[F.col(c).cast(types[c]).alias(c) for c in (key, *columns)])
+    # Copies share their key, so one shuffle by key serves both the comparison of copies and the join.
+    before = gather(before, key, raw.count()).distinct()
     after = clean.select(F.col(key), F.struct(*columns).alias("_clean"))
 
     def entry(change: str, column: F.Column, old: F.Column, new: F.Column) -> F.Column:
