@@ -41,3 +41,10 @@ def test_facts_are_not_computed_to_find_hot_products(spark, monkeypatch):
 def test_change_log_shuffles_each_table_once(spark, plan_of):
     t = _sales(spark)
     assert plan_of(changes.table_changes(t.order_items, t.order_items, "order_items")).count("Exchange hashpartitioning") == 2
+
+
+def test_cleaned_lines_meet_their_orders_without_another_shuffle(spark, plan_of):
+    t = _sales(spark)
+    plan = plan_of(cleaners.annotate_order_items(t.order_items, t.order_headers, t.products))
+    # Lines by order, lines by product, and the keys of both parents.
+    assert plan.count("Exchange hashpartitioning") == 4
