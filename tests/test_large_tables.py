@@ -48,3 +48,9 @@ def test_cleaned_lines_meet_their_orders_without_another_shuffle(spark, plan_of)
     plan = plan_of(cleaners.annotate_order_items(t.order_items, t.order_headers, t.products))
     # Lines by order, lines by product, and the keys of both parents.
     assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_domain_values_are_normalized_once(spark, plan_of):
+    df = spark.createDataFrame([(" b ",), ("C",), (None,)], "v string").select(canonical("v", ["A", "B"]).alias("v"))
+    assert [r.v for r in df.collect()] == ["B", None, None]
+    assert plan_of(df).count("regexp_replace") == 1

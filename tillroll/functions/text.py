@@ -81,10 +81,8 @@ def canonical(c: ColumnOrName, domain: Iterable[str],
     pairs = {v.lower(): v for v in domain}
     for alias, value in (aliases or {}).items():
         pairs[alias.lower()] = value
-    expr = None
-    for k, v in pairs.items():
-        expr = F.when(key == F.lit(k), F.lit(v)) if expr is None else expr.when(key == F.lit(k), F.lit(v))
-    return expr
+    # A map lookup trims and lower-cases the value once, not once per domain value.
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in pairs.items() for x in pair]), key)
 
 
 def valid_email_or_null(c: ColumnOrName) -> Column:
