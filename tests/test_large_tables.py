@@ -54,3 +54,9 @@ def test_domain_values_are_normalized_once(spark, plan_of):
     df = spark.createDataFrame([(" b ",), ("C",), (None,)], "v string").select(canonical("v", ["A", "B"]).alias("v"))
     assert [r.v for r in df.collect()] == ["B", None, None]
     assert plan_of(df).count("regexp_replace") == 1
+
+
+def test_versions_are_sorted_only_where_they_meet(spark, plan_of):
+    rows = spark.createDataFrame([("A", 1), ("A", 2)], "order_id string, extracted_at int")
+    plan = plan_of(latest_per_key(rows))
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")

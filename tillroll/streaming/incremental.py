@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.contract import RAW_SCHEMAS
+from tillroll.operators.skew import gather
 from tillroll.streaming.commits import commit, committed_batches, start_log
 
 LOG = "log"
@@ -32,13 +33,14 @@ def latest_per_key(rows: DataFrame, key: str = "order_id", version: str = "extra
                    stored_first: str | None = None) -> DataFrame:
     """One row per key: the greatest `version`; ties go to the smallest `stored_first` (the earlier load).
 
-    An aggregate of the maximum (version, -order, row) struct per key, so a key
-    with many versions is folded map-side.
+    An aggregate of the maximum (version, -order, row) struct per key. Rows are brought together by key first:
+    most keys have one version, so folding them before that would only sort every row twice.
     """
     cols = [c for c in rows.columns if c != stored_first]
     rank = [F.col(version).alias("v")]
     if stored_first:
         rank.append((-F.col(stored_first)).alias("first"))
+    rows = gather(rows, key, rows.count())
     best = F.max(F.struct(*rank, F.struct(*[F.col(c) for c in cols]).alias("row")))
     return rows.groupBy(key).agg(best.alias("_best")).select("_best.row.*")
 
