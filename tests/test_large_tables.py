@@ -43,11 +43,9 @@ def test_change_log_shuffles_each_table_once(spark, plan_of):
     assert plan_of(changes.table_changes(t.order_items, t.order_items, "order_items")).count("Exchange hashpartitioning") == 2
 
 
-def test_cleaned_lines_meet_their_orders_without_another_shuffle(spark, plan_of):
-    t = _sales(spark)
-    plan = plan_of(cleaners.annotate_order_items(t.order_items, t.order_headers, t.products))
-    # Lines by order, lines by product, and the keys of both parents.
-    assert plan.count("Exchange hashpartitioning") == 4
+@pytest.mark.parametrize("report", [products.category_revenue])
+def test_categories_need_no_set_of_all_lines(spark, plan_of, report):
+    assert not re.search(r"keys=\[product_id#\d+, order_id#\d+\]", plan_of(report(_sales(spark))))
 
 
 def test_domain_values_are_normalized_once(spark, plan_of):
@@ -60,3 +58,10 @@ def test_versions_are_sorted_only_where_they_meet(spark, plan_of):
     rows = spark.createDataFrame([("A", 1), ("A", 2)], "order_id string, extracted_at int")
     plan = plan_of(latest_per_key(rows))
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
+def test_cleaned_lines_meet_their_orders_without_another_shuffle(spark, plan_of):
+    t = _sales(spark)
+    plan = plan_of(cleaners.annotate_order_items(t.order_items, t.order_headers, t.products))
+    # Lines by order, lines by product, and the keys of both parents.
+    assert plan.count("Exchange hashpartitioning") == 4

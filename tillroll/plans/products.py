@@ -19,7 +19,7 @@ from tillroll.functions.numeric import (div_half_up, money_avg, pct_half_up, rat
 from tillroll.functions.text import canonical
 from tillroll.functions.sqltext import half_up, money, pct
 from tillroll.operators.ranking import global_rank
-from tillroll.operators.skew import hot_keys, salted_join
+from tillroll.operators.skew import gather, hot_keys, salted_join
 from tillroll.plans.sales import (MONEY, SALES_STATUSES, product_sales, sales_lines,
                                   unique_orders, with_status)
 from tillroll.tables import RetailTables
@@ -99,8 +99,8 @@ def category_order_counts(m: RetailTables, statuses=SALES_STATUSES) -> DataFrame
     catalog, and to distinct (category, order) pairs after; a best-selling
     product's pairs are spread over several tasks (`operators.skew`).
     """
-    pairs = (sales_lines(m.order_headers, m.order_items, statuses)
-             .select("product_id", "order_id").distinct())
+    lines = gather(m.order_items.select("product_id", "order_id"), "order_id", m.order_items.count())
+    pairs = sales_lines(m.order_headers, lines, statuses)
     catalog = m.products.select("product_id", "category")
     hot = hot_keys(m.order_items, "product_id")
     return (salted_join(pairs, catalog, "product_id", spread_by="order_id", hot=hot)
