@@ -43,7 +43,7 @@ def test_change_log_shuffles_each_table_once(spark, plan_of):
     assert plan_of(changes.table_changes(t.order_items, t.order_items, "order_items")).count("Exchange hashpartitioning") == 2
 
 
-@pytest.mark.parametrize("report", [products.category_revenue])
+@pytest.mark.parametrize("report", [products.category_revenue, products.category_pairs])
 def test_categories_need_no_set_of_all_lines(spark, plan_of, report):
     assert not re.search(r"keys=\[product_id#\d+, order_id#\d+\]", plan_of(report(_sales(spark))))
 

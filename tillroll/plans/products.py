@@ -443,8 +443,8 @@ def category_pairs(m: RetailTables) -> DataFrame:
     bit = F.element_at(F.create_map(*[x for c, i in index.items()
                                       for x in (F.lit(c), F.lit(1 << i).cast("bigint"))]),
                        F.col("category"))
-    pairs = (sales_lines(m.order_headers, m.order_items).select("product_id", "order_id")
-             .distinct())
+    lines = gather(m.order_items.select("product_id", "order_id"), "order_id", m.order_items.count())
+    pairs = sales_lines(m.order_headers, lines)
     per_order = (salted_join(pairs, catalog, "product_id", spread_by="order_id",
                              hot=hot_keys(m.order_items, "product_id"))
                  .groupBy("order_id").agg(F.bit_or(bit).alias("mask")))
