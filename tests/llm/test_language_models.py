@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import katz, kneser_ney
+from tillroll.session import work_dir
 
 
 def test_katz_distributions_sum_to_one(spark):
@@ -79,6 +80,20 @@ def test_classifier_scores_rare_ngrams_like_frequent_ones(spark):
     assert np.allclose(held, joined, rtol=1e-5)
 
 
+def test_classifier_joins_in_parts_and_leaves_only_scores_on_disk(spark, monkeypatch):
+    # Made-up texts; with the larger share most n-grams are joined from the table.
+    texts = spark.createDataFrame([(1, "a b c a b d"), (2, "a b c"), (3, "d e a b")], "doc_id long, text string")
+    folder = work_dir(spark).removeprefix("file:")
+    toxic = texts.limit(0).select("text")
+    whole = kneser_ney.perplexity(texts, *kneser_ney.train(texts, toxic)).orderBy("doc_id").collect()
+    monkeypatch.setattr(kneser_ney, "WORDS_IN_ONE", 0)
+    model, others = kneser_ney.train(texts, toxic, 0.15)
+    before = set(os.listdir(folder))
+    joined = kneser_ney.perplexity(texts, model, others).orderBy("doc_id").collect()
+    assert np.allclose([r.perplexity for r in joined], [r.perplexity for r in whole], rtol=1e-5)
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["scores"]
+
+
 def test_classifier_without_labels_or_texts_keeps_everything(spark):
     documents = spark.createDataFrame([(1, None, None, 5), (2, "en", "", 6), (3, "en", "x", 7)], "doc_id long, lang string, text string, keep int")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
