@@ -130,6 +130,19 @@ def test_cut_texts_keep_their_own_replacement_characters(spark):
     assert all(r.n_chars == len(r.text) for r in kept.values())
 
 
+def test_pipeline_cuts_passages_of_fifty_words_but_leaves_leaks_to_be_found(spark, tmp_path):
+    # Made-up texts; both passages have less than 400 bytes.
+    shared, leaked = (" ".join(f"{letter}{i}" for i in range(55)) for letter in "ab")
+    assert len(shared) < 400
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["uno " + shared + " two", "three " + shared + " four", "five " + leaked, "six " + leaked, None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    cut = dict(corpus_pipeline.STAGES)["suffix-array dedup"](spark, documents, str(tmp_path))
+    assert [r.text for r in cut.orderBy("doc_id").collect()] == ["unotwo", "threefour", *texts[2:]]
+    left = corpus_pipeline.drop_benchmark_passages(spark, cut, str(tmp_path))
+    assert {r.doc_id for r in left.collect()} == {0, 1, 4}
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16))

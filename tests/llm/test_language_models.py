@@ -94,6 +94,16 @@ def test_classifier_joins_in_parts_and_leaves_only_scores_on_disk(spark, monkeyp
     assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["scores"]
 
 
+def test_classifier_deletes_its_model_once_texts_are_scored(spark):
+    documents = spark.createDataFrame([(i, "en", f"a b c{i}") for i in range(20)], "doc_id long, lang string, text string")
+    labels = documents.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    folder = work_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    judged = kneser_ney.classify(documents, labels)
+    assert not [name for name in set(os.listdir(folder)) - before if name.startswith("values-")]
+    assert judged.count() == 20
+
+
 def test_classifier_without_labels_or_texts_keeps_everything(spark):
     documents = spark.createDataFrame([(1, None, None, 5), (2, "en", "", 6), (3, "en", "x", 7)], "doc_id long, lang string, text string, keep int")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
